@@ -27,8 +27,14 @@ def _epoch() -> Column:
 
 
 def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds since 1970-01-01 00:00 of a zone-less timestamp."""
-    return F.timestamp_diff("SECOND", _epoch(), ts)
+    """Whole seconds since 1970-01-01 00:00 of a zone-less timestamp.
+
+    Built from the date and clock fields, which read a ``TIMESTAMP_NTZ`` without any
+    time zone; a difference of zoned timestamps would gain or lose an hour across
+    daylight-saving changes of the session zone.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

@@ -27,7 +27,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,7 +44,7 @@ def upsert_partitions(spark: SparkSession, target: str, batch: DataFrame, schema
         raise ValueError(f"batch touches {len(parts)} partitions; split it into smaller batches")
     batch = batch.select(*[f.name for f in schema.fields])
     combined = batch
-    if _exists(spark, target):
+    if path_exists(spark, target):
         existing = spark.read.schema(schema).parquet(target).where(F.col(partition_col).isin(parts))
         combined = existing.unionByName(batch)
     merged = latest_per_key(combined, keys, order).checkpoint(eager=True)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions.parsing import day_first_or_serial_date
+from gridspark.operators.timeseries import epoch_seconds
 from gridspark.session import fresh_dir
 from gridspark.sources.tables import RESPONSE_COLUMNS, read_table
 
@@ -116,7 +117,7 @@ def contracts_in_force_daily(contracts: DataFrame) -> DataFrame:
     valid = contracts.where(F.col("start_ts") <= F.col("end_ts"))
     start = F.to_date("start_ts")
     # Last covered date: start date plus the whole days that fit before end_ts.
-    whole_days = F.floor(F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts")) / 86400)
+    whole_days = F.floor((epoch_seconds(F.col("end_ts")) - epoch_seconds(F.col("start_ts"))) / 86400)
     last = F.date_add(start, whole_days.cast("int"))
     ev = valid.select("service", start.alias("s"), F.date_add(last, 1).alias("e"))
     events = ev.select("service", F.col("s").alias("at"), F.lit(1).alias("d_n")).unionByName(
@@ -132,12 +133,11 @@ def contracts_in_force_hourly(contracts: DataFrame) -> DataFrame:
     hour-aligned starts there is a single offset.
     """
     valid = contracts.where(F.col("start_ts") <= F.col("end_ts"))
-    secs = F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts"))
+    secs = epoch_seconds(F.col("end_ts")) - epoch_seconds(F.col("start_ts"))
     hours = F.floor(secs / 3600)
     start = F.col("start_ts")
     after_last = F.timestamp_add("HOUR", (hours + 1).cast("int"), start)
-    phase = F.pmod(F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                                    start), F.lit(3600))
+    phase = F.pmod(epoch_seconds(start), F.lit(3600))
     ev = valid.select("service", phase.alias("phase"), start.alias("s"), after_last.alias("e"))
     events = ev.select("service", "phase", F.col("s").alias("at"), F.lit(1).alias("d_n")).unionByName(
         ev.select("service", "phase", F.col("e").alias("at"), F.lit(-1).alias("d_n")))

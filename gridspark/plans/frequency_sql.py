@@ -242,3 +242,45 @@ FREQUENCY_SQL = {
     "efa_block_frequency_mean": EFA_BLOCK_FREQUENCY_MEAN_SQL,
     "lagged_features": LAGGED_FEATURES_SQL,
 }
+
+# Streaming dispatch, final state: a reading counts in its half-hour only if its first
+# arrival (smallest reading_id among the valid copies) came within 90 minutes of the
+# half-hour's start.
+FREQUENCY_STREAM_DISPATCH_SQL = r"""
+WITH checked AS (
+    SELECT reading_id, meter_id, received_at,
+        CASE WHEN regexp_full_match(trim(dtm), '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?')
+             THEN try_cast(substr(trim(dtm), 1, 10) || ' ' || substr(trim(dtm), 12, 8) AS TIMESTAMP)
+        END AS dtm_ts,
+        CASE WHEN regexp_full_match(trim(f), '[+-]?(\d+(\.\d*)?|\.\d+)')
+             THEN try_cast(trim(f) AS DECIMAL(18, 9))
+        END AS f_dec
+    FROM freq_readings
+),
+firsts AS (
+    SELECT meter_id, dtm_ts AS dtm, arg_min(f_dec, reading_id) AS f_dec,
+           arg_min(received_at, reading_id) AS first_arrival
+    FROM checked
+    WHERE dtm_ts IS NOT NULL AND year(dtm_ts) >= 1 AND f_dec BETWEEN 45 AND 55
+    GROUP BY meter_id, dtm_ts
+),
+counted AS (
+    SELECT meter_id, time_bucket(INTERVAL '30 minutes', dtm) AS bin, CAST(f_dec - 50 AS DOUBLE) AS d
+    FROM firsts
+    WHERE first_arrival <= time_bucket(INTERVAL '30 minutes', dtm) + INTERVAL '90 minutes'
+)
+SELECT meter_id, bin AS dtm, count(*) AS n_readings,
+    sum(CASE WHEN d <= -0.5 THEN 100.0
+             WHEN d <= -0.015 THEN CAST(-206.19 AS DOUBLE) * d + CAST(-3.0928 AS DOUBLE)
+             WHEN d <= 0.015 THEN 0.0
+             ELSE CAST(-206.19 AS DOUBLE) * d + CAST(3.0928 AS DOUBLE) END) / 1800.0 / 100.0 * 32.0 AS disp_ffr_MW,
+    sum(CASE WHEN d <= -0.5 THEN 100.0
+             WHEN d <= -0.2 THEN CAST(-316.7 AS DOUBLE) * d + CAST(-58.3 AS DOUBLE)
+             WHEN d <= -0.015 THEN CAST(-27 AS DOUBLE) * d + CAST(-0.4 AS DOUBLE)
+             ELSE 0.0 END) / 1800.0 / 100.0 * 32.0 AS disp_dcl_MW,
+    sum(CASE WHEN d <= 0.015 THEN 0.0
+             WHEN d < 0.2 THEN CAST(-27 AS DOUBLE) * d + CAST(0.4 AS DOUBLE)
+             WHEN d < 0.5 THEN CAST(-316.7 AS DOUBLE) * d + CAST(58.3 AS DOUBLE)
+             ELSE 100.0 END) / 1800.0 / 100.0 * 32.0 AS disp_dch_MW
+FROM counted GROUP BY meter_id, bin
+"""
