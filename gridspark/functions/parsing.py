@@ -36,14 +36,16 @@ def _make_ntz(year: Column, month: Column, day: Column, hour: Column, minute: Co
 
 
 def iso_second(text: Column) -> Column:
-    """``yyyy-MM-dd[T| ]HH:mm:ss[.fff]`` after trimming, truncated to the second; else NULL."""
+    """``yyyy-MM-dd[T| ]HH:mm:ss[.fff]`` after trimming, truncated to the second; else NULL.
+
+    One pattern test checks the shape; the fields then sit at fixed offsets, so a single
+    string-to-``TIMESTAMP_NTZ`` cast (zone-free, rejecting impossible dates) does the
+    rest without further regular-expression work per row.
+    """
     t = F.trim(text)
-    p = ISO_SECOND_PATTERN
-    return F.when(
-        t.rlike(p),
-        _make_ntz(_part(t, p, 1), _part(t, p, 2), _part(t, p, 3), _part(t, p, 4),
-                  _part(t, p, 5), _part(t, p, 6)),
-    )
+    stamp = F.concat(F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 8))
+    return F.when(t.rlike(ISO_SECOND_PATTERN) & (F.substring(t, 1, 4) != F.lit("0000")),
+                  stamp.try_cast("timestamp_ntz"))
 
 
 def slash_minute(text: Column, day_first: bool) -> Column:

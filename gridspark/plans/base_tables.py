@@ -195,9 +195,9 @@ def sigma_clip(df: DataFrame, col: str, k: float = CLIP_SIGMAS) -> DataFrame:
     Mean and deviation are scalar subqueries of one global aggregate, so the whole
     operator stays one lazy plan with a single partial-aggregating pass for the stats.
     """
-    stats = df.agg(F.avg(col).alias("m"), F.stddev_samp(col).alias("s"))
-    m = stats.select("m").scalar()
-    s = stats.select("s").scalar()
+    stats = df.agg(F.struct(F.avg(col).alias("m"), F.stddev_samp(col).alias("s")).alias("ms"))
+    ms = stats.select("ms").scalar()
+    m, s = ms.getField("m"), ms.getField("s")
     kept = df.where(F.col(col).between(m - F.lit(k) * s, m + F.lit(k) * s))
     return kept.withColumns({"clip_mean": m, "clip_std": s})
 

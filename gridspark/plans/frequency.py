@@ -55,11 +55,13 @@ def valid_readings(raw: DataFrame) -> DataFrame:
     with ``min_by`` keeps map-side combining; no sort and no window are needed.
     """
     checked = check_readings(raw.select("reading_id", "meter_id", "dtm", "f"))
+    # Rejected records are masked rather than filtered: a filter would be pushed into
+    # the scan with the parse inlined, parsing every record twice.
+    valid_id = F.when(F.col("reason").isNull(), F.col("reading_id"))
     return (
-        checked.where(F.col("reason").isNull())
-        .groupBy("meter_id", F.col("dtm_ts").alias("dtm"))
-        .agg(F.min("reading_id").alias("reading_id"),
-             F.min_by("f_exact", "reading_id").alias("f_exact"))
+        checked.groupBy("meter_id", F.col("dtm_ts").alias("dtm"))
+        .agg(F.min(valid_id).alias("reading_id"), F.min_by("f_exact", valid_id).alias("f_exact"))
+        .where(F.col("reading_id").isNotNull())
         .withColumn("f", F.col("f_exact").cast("double"))
         .select("reading_id", "meter_id", "dtm", "f_exact", "f")
     )
