@@ -216,7 +216,8 @@ def regression_scores(df: DataFrame, y: str, p: str) -> DataFrame:
         F.sum(e * e).alias("_sse"), F.var_pop(y).alias("_var"))
     return agg.select(
         "n", "mae", "mse", F.sqrt("mse").alias("rmse"),
-        (F.lit(1.0) - F.col("_sse") / (F.col("_var") * F.col("n"))).alias("r2"))
+        # Undefined (NULL) when the actual values do not vary.
+        (F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_var") * F.col("n"))).alias("r2"))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
