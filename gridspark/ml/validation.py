@@ -120,8 +120,10 @@ class Stack:
     """Base models refitted on all rows plus a meta-model over their predictions and the
     original features (trained on out-of-fold predictions)."""
 
-    def __init__(self, bases, meta, features):
+    def __init__(self, bases, meta, features, oof_mae=None):
         self.bases, self.meta, self.features = bases, meta, list(features)
+        # Out-of-fold mean absolute error of each base model.
+        self.oof_mae = oof_mae or {}
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         out = df
@@ -152,5 +154,6 @@ def fit_stack(train: DataFrame, features: Sequence[str], bases: Sequence[str] =
     meta_features = list(features) + [f"pred_{m}" for m in bases]
     meta_rows = meta_rows.checkpoint()
     meta_fit = M.fit(meta, meta_rows, meta_features)
+    errs = meta_rows.agg(*[F.avg(F.abs(F.col(TARGET) - F.col(f"pred_{m}"))).alias(m) for m in bases]).first()
     folded.unpersist()
-    return Stack(fitted_bases, meta_fit, features)
+    return Stack(fitted_bases, meta_fit, features, {m: errs[m] for m in bases})

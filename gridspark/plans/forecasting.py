@@ -370,7 +370,7 @@ def submission(predictions: DataFrame) -> DataFrame:
 
 def write_submission(df: DataFrame, path: str) -> str:
     """A headed CSV of id and battery_output in ascending id order."""
-    df.orderBy("id").coalesce(1).write.option("header", True).csv(path)
+    df.orderBy("id").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
     return path
 
 
@@ -378,3 +378,61 @@ def submission_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = submission(predict_test(spark, data_dir))
     path = write_submission(out, f"{fresh_dir(spark, 'submission')}/submission")
     return spark.read.option("header", True).schema("id bigint, battery_output double").csv(path)
+
+
+# ---------------------------------------------------------------------------
+# Iterative imputation
+# ---------------------------------------------------------------------------
+
+# Small boosted trees per incomplete column; rounds of simultaneous updates.
+IMPUTE_TREES, IMPUTE_DEPTH, IMPUTE_ROUNDS = 20, 4, 1
+_NUMERIC_TYPES = ("double", "float", "int", "bigint", "smallint")
+
+
+def impute_missing(merged: DataFrame, rounds: int = IMPUTE_ROUNDS) -> DataFrame:
+    """Long table (time, column_name, imputed) of every NULL numeric feature cell.
+
+    Start from column means; each round predicts every incomplete column from the other
+    columns' current values with a small boosted-tree regressor fitted on the rows where
+    that column was observed, then all predictions replace the imputed cells at once.
+    Imputed values are clipped to the column's observed range. Observed cells never
+    change. The per-column fits of a round are independent, so they run concurrently.
+    """
+    from pyspark.ml.regression import GBTRegressor
+
+    numeric = [c for c, t in merged.dtypes if t in _NUMERIC_TYPES and c not in (TARGET, "id")]
+    aggs = []
+    for c in numeric:
+        aggs += [F.count(c).alias(f"n_{c}"), F.avg(c).alias(f"m_{c}"),
+                 F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
+    stats = merged.agg(F.count(F.lit(1)).alias("_rows"), *aggs).first()
+    rows = stats["_rows"]
+    incomplete = [c for c in numeric if 0 < stats[f"n_{c}"] < rows]
+    if not incomplete:
+        return merged.sparkSession.createDataFrame([], f"{TIME} timestamp_ntz, column_name string, imputed double")
+    cur = merged.select(
+        TIME, *[F.coalesce(F.col(c).cast("double"), F.lit(stats[f"m_{c}"])).alias(c) for c in numeric],
+        *[F.col(c).isNull().alias(f"_miss_{c}") for c in incomplete]).checkpoint()
+    for _ in range(rounds):
+        def fit_one(c):
+            others = [o for o in numeric if o != c]
+            train = M.assemble(cur.where(~F.col(f"_miss_{c}")).select(*others, F.col(c).alias("_label")), others)
+            est = GBTRegressor(labelCol="_label", featuresCol="features", maxIter=IMPUTE_TREES,
+                               maxDepth=IMPUTE_DEPTH, seed=V.SEED)
+            return c, others, est.fit(train)
+
+        fitted = V.run_parallel([(lambda c=c: fit_one(c)) for c in incomplete])
+        nxt = cur
+        for c, others, model in fitted:
+            scored = model.transform(M.assemble(nxt, others)).drop("features")
+            clipped = F.least(F.greatest(F.col("prediction"), F.lit(stats[f"lo_{c}"])), F.lit(stats[f"hi_{c}"]))
+            nxt = scored.withColumn(f"_new_{c}", clipped).drop("prediction")
+        cur = nxt.select(TIME, *[F.when(F.col(f"_miss_{c}"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
+                                 if c in incomplete else F.col(c) for c in numeric],
+                         *[f"_miss_{c}" for c in incomplete]).checkpoint()
+    cells = cur.select(TIME, *[F.when(F.col(f"_miss_{c}"), F.col(c)).alias(c) for c in incomplete])
+    return cells.unpivot(TIME, incomplete, "column_name", "imputed").where(F.col("imputed").isNotNull())
+
+
+def impute_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impute_missing(mt.merge_sources(spark, data_dir))

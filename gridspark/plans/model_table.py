@@ -75,6 +75,15 @@ def frequency_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feats.drop("meter_id")
 
 
+def merge_prepared(base: DataFrame, freq: DataFrame, auction: DataFrame) -> DataFrame:
+    """Left-join prepared frequency features (keyed ``dtm``) and half-hourly auction
+    values (keyed ``delivery_start``) onto prepared base rows (time column ``t``)."""
+    base = base.drop(TIME).withColumnRenamed("t", TIME)
+    merged = base.join(freq.withColumnRenamed("dtm", TIME), TIME, "left") \
+        .join(auction.withColumnRenamed("delivery_start", TIME), TIME, "left")
+    return merged.na.fill(0.0, list(AUCTION_COLUMNS))
+
+
 def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base rows of both tables with frequency and auction columns; nothing dropped.
 
@@ -82,15 +91,13 @@ def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     columns, ``battery_output`` (NULL on test rows), the frequency features and EFA
     counters (NULL where the feed has no data), and the auction columns (0 where absent).
     """
-    base = bt.pruned_base(spark, data_dir).drop(TIME).withColumnRenamed("t", TIME)
-    freq = frequency_model_features(spark, data_dir).withColumnRenamed("dtm", TIME)
-    auction = half_hourly_auction(auction_rows(spark, data_dir)).withColumnRenamed("delivery_start", TIME)
-    merged = base.join(freq, TIME, "left").join(auction, TIME, "left")
-    return merged.na.fill(0.0, list(AUCTION_COLUMNS))
+    return merge_prepared(bt.pruned_base(spark, data_dir),
+                          frequency_model_features(spark, data_dir),
+                          half_hourly_auction(auction_rows(spark, data_dir)))
 
 
-def _featured(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged = merge_sources(spark, data_dir)
+def _featured(spark: SparkSession, data_dir: str, merged: DataFrame | None = None) -> DataFrame:
+    merged = merge_sources(spark, data_dir) if merged is None else merged
     feats = bt.with_datetime_features(merged, TIME, bt.holiday_dates(spark, data_dir))
     feats = feats.withColumn("in_dx", bt.period_flag(F.col(TIME)))
     # Lag inputs on the full timeline: a half-hour without readings dispatched nothing.
@@ -107,9 +114,10 @@ def _feature_order(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in skip]
 
 
-def complete_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_training_rows(spark: SparkSession, data_dir: str,
+                           merged: DataFrame | None = None) -> DataFrame:
     """Training half-hours whose features and target are all present."""
-    featured = _featured(spark, data_dir).where(F.col("split") == "train")
+    featured = _featured(spark, data_dir, merged).where(F.col("split") == "train")
     cols = _feature_order(featured)
     return featured.select(TIME, *cols, TARGET).na.drop("any")
 
@@ -123,14 +131,15 @@ def filter_training_rows(complete: DataFrame) -> DataFrame:
         ~F.col(TIME).between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
 
 
-def write_training_table(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+def write_training_table(spark: SparkSession, data_dir: str, out_dir: str,
+                         merged: DataFrame | None = None) -> str:
     """Materialise complete rows once, then filter them; both steps start from Parquet.
 
     The clip's statistics are a scalar subquery over the complete rows, so reading
     them from a written table keeps the feature plan from running twice.
     """
     complete_path, rows_path = f"{out_dir}/complete", f"{out_dir}/rows"
-    complete_training_rows(spark, data_dir).write.mode("errorifexists").parquet(complete_path)
+    complete_training_rows(spark, data_dir, merged).write.mode("errorifexists").parquet(complete_path)
     filter_training_rows(spark.read.parquet(complete_path)).write.mode("errorifexists").parquet(rows_path)
     return rows_path
 
@@ -144,9 +153,9 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(write_training_table(spark, data_dir, fresh_dir(spark, "training_table")))
 
 
-def test_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def test_features(spark: SparkSession, data_dir: str, merged: DataFrame | None = None) -> DataFrame:
     """Test-range rows with complete features, carrying the base table ``id``."""
-    featured = _featured(spark, data_dir).where(F.col("split") == "test")
+    featured = _featured(spark, data_dir, merged).where(F.col("split") == "test")
     cols = _feature_order(featured)
     return featured.select("id", TIME, *cols).na.drop("any")
 
