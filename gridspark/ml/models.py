@@ -55,14 +55,18 @@ def _depth_for_leaves(leaves: int) -> int:
     return depth
 
 
-def gbt_leafwise(n_trees: int | None = None, **overrides) -> GBTRegressor:
+def gbt_leafwise(n_trees: int | None = None, weight_col: str | None = None,
+                 **overrides) -> GBTRegressor:
     p = {**LEAFWISE, **overrides}
-    return GBTRegressor(
+    est = GBTRegressor(
         labelCol=TARGET, featuresCol="features", maxIter=n_trees or p["n_trees"],
         stepSize=p["learning_rate"], maxDepth=_depth_for_leaves(p["num_leaves"]),
         minInstancesPerNode=p["min_rows_per_leaf"], minInfoGain=0.0,
         featureSubsetStrategy=str(p["feature_fraction"]), subsamplingRate=p["row_fraction"],
         maxBins=64, seed=SEED)
+    if weight_col:
+        est = est.setWeightCol(weight_col)
+    return est
 
 
 def gbt_depthwise() -> GBTRegressor:
@@ -126,6 +130,18 @@ class Fitted:
             if name != "prediction" else scored.drop("features")
 
 
+def fit_leafwise(train: DataFrame, features: Sequence[str], params: dict,
+                 weight_col: str | None = None, name: str = "gbt_leafwise") -> Fitted:
+    """The leaf-wise booster with ``params`` overriding the preset (tuning, boosting)."""
+    features = list(features)
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg(TARGET).alias("m")).first()
+    if int(stats["n"]) < 2:
+        return Fitted(name, features, constant=float(stats["m"]) if stats["m"] is not None else 0.0)
+    est = gbt_leafwise(weight_col=weight_col, **params)
+    cols = [*features, TARGET] + ([weight_col] if weight_col else [])
+    return Fitted(name, features, model=est.fit(assemble(train.select(*cols), features)))
+
+
 def fit(name: str, train: DataFrame, features: Sequence[str], target: str = TARGET) -> Fitted:
     """Fit one named model on ``train``. Fewer than two rows give the mean (or 0)."""
     features = list(features)

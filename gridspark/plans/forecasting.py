@@ -436,3 +436,23 @@ def impute_missing(merged: DataFrame, rounds: int = IMPUTE_ROUNDS) -> DataFrame:
 
 def impute_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_missing(mt.merge_sources(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Parameter search and boosting
+# ---------------------------------------------------------------------------
+
+def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridspark.ml.search import tune
+
+    _, feats, train, _ = _split_rows(spark, data_dir)
+    rows = [{k: v for k, v in r.items() if k != "_params"} for r in tune(train, feats)]
+    return _frame(spark, rows, "trial int, params string, mae double, chosen boolean")
+
+
+def boost_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridspark.ml.search import boost_compare, tune
+
+    _, feats, train, _ = _split_rows(spark, data_dir)
+    chosen = next(r for r in tune(train, feats) if r["chosen"])["_params"]
+    return _frame(spark, boost_compare(train, feats, chosen), "variant string, mae double, chosen boolean")
