@@ -71,6 +71,27 @@ def dense_grid(df: DataFrame, keys: Sequence[str], ts: str,
     )
 
 
+def densify(binned: DataFrame, keys: Sequence[str], ts: str, value_cols: Sequence[str],
+            step_seconds: int = HALF_HOUR_SECONDS) -> DataFrame:
+    """Dense grid of each series from its first to its last bin, in one pass.
+
+    Every non-empty bin emits itself and the empty bins up to its successor (``lead``
+    over the series' bins), so no bounds aggregate, second scan or join is needed. The
+    value columns are NULL on the emitted empty bins; ``_filled`` marks the original rows.
+    """
+    w = Window.partitionBy(*keys).orderBy(ts)
+    nxt = F.lead(ts).over(w)
+    last = F.when(nxt.isNull(), F.col(ts)).otherwise(
+        F.timestamp_add("SECOND", F.lit(-step_seconds), nxt))
+    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(step_seconds))
+    staged = binned.select(*keys, ts, *value_cols, last.alias("_last"))
+    exploded = staged.select(*keys, *value_cols, F.col(ts).alias("_own"),
+                             F.explode(F.sequence(ts, "_last", step)).alias(ts))
+    own = F.col(ts) == F.col("_own")
+    return exploded.select(*keys, ts, *[F.when(own, F.col(c)).alias(c) for c in value_cols],
+                           own.alias("_filled"))
+
+
 def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  cols: Sequence[str]) -> DataFrame:
     """Each NULL takes the nearest earlier non-NULL value of its series; leading NULLs stay."""

@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from gridspark.functions import dispatch as D
 from gridspark.functions.parsing import decimal_text, iso_second
 from gridspark.functions.stats import STATS, adjusted_skew, bin_stats
-from gridspark.operators.timeseries import (
-    bin_index, dense_grid, floor_time, row_frame_features,
-)
+from gridspark.operators.timeseries import bin_index, densify, floor_time, row_frame_features
 from gridspark.session import fresh_dir
 from gridspark.sources.tables import read_table
 
@@ -215,12 +213,6 @@ def halfhour_dispatch_mw(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatch_mw_per_halfhour(load_valid(spark, data_dir))
 
 
-def _on_dense_grid(binned: DataFrame) -> DataFrame:
-    """Left-join per-bin aggregates onto each meter's dense grid of half-hours."""
-    grid = dense_grid(binned.select("meter_id", "dtm"), ["meter_id"], "dtm")
-    return grid.join(binned, ["meter_id", "dtm"], "left")
-
-
 def halfhour_frequency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-hourly statistics of the deviation per meter, empty half-hours included."""
     valid = load_valid(spark, data_dir)
@@ -228,7 +220,8 @@ def halfhour_frequency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                             D.deviation(F.col("f_exact")).alias("delta_freq"))
     binned = measured.groupBy("meter_id", "dtm").agg(
         F.count(F.lit(1)).alias("n_readings"), *bin_stats("delta_freq"))
-    dense = _on_dense_grid(binned)
+    values = [c for c in binned.columns if c not in ("meter_id", "dtm")]
+    dense = densify(binned, ["meter_id"], "dtm", values)
     return dense.select(
         "meter_id", "dtm",
         F.coalesce("n_readings", F.lit(0)).alias("n_readings"),
@@ -261,32 +254,29 @@ def efa_positional(i) -> tuple:
 def frequency_features(valid: DataFrame) -> DataFrame:
     """The 50 shifted half-hourly features per meter with positional EFA counters.
 
-    Row ``t`` describes the previous half-hour ``[t - 30 min, t)``. The shift is an
-    equi-join with the grid relabelled 30 minutes later, so it needs no window and no
-    per-meter ordering; only the counters need each meter's first bin, from a
-    one-row-per-meter aggregate.
+    Row ``t`` describes the previous half-hour ``[t - 30 min, t)``. Rows whose previous
+    half-hour is empty or holds fewer than three readings would carry NULL statistics
+    and are dropped, so only bins followed by a later bin of the same meter are
+    relabelled 30 minutes on; one window over each meter's bins (48 a day) supplies the
+    successor and the first bin for the counters. No dense grid is materialised.
     """
     measured = with_containment(valid).withColumn("dtm", floor_time(F.col("dtm")))
     aggs = [a for m in FEATURE_MEASURES for a in bin_stats(m)]
-    binned = measured.groupBy("meter_id", "dtm").agg(*aggs, F.count(F.lit(1)).alias("_n"))
-    dense = _on_dense_grid(binned)
+    binned = measured.groupBy("meter_id", "dtm").agg(*aggs)
     feats = [n for n in feature_columns() if not n.endswith("_MW")]
-    dense = dense.select(
-        "meter_id", "dtm",
-        *[(F.coalesce(c, F.lit(0.0)) if c.endswith("_sum") else F.col(c)).alias(c) for c in feats])
-    dense = dense.withColumns({
-        f"disp_{s}_MW": F.col(f"disp_{s}_percent_kWh_per_kW_sum") / F.lit(100.0) * F.lit(float(D.BATTERY_MW))
-        for s in ("ffr", "dcl", "dch")
-    })
-    first = dense.groupBy("meter_id").agg(F.min("dtm").alias("_first"))
-    grid = dense.select("meter_id", "dtm").join(first, "meter_id")
-    i = bin_index(F.col("dtm"), F.col("_first"))
-    block, hh = efa_positional(i)
-    grid = grid.select("meter_id", "dtm", block.alias("EFA_Block_Count"), hh.alias("EFA_HH_Count"))
-    shifted = dense.withColumn("dtm", F.timestamp_add("MINUTE", F.lit(30), F.col("dtm")))
-    out = grid.join(shifted, ["meter_id", "dtm"], "inner")
-    cols = feature_columns()
-    return out.select("meter_id", "dtm", *cols, "EFA_Block_Count", "EFA_HH_Count").na.drop("any")
+    w = Window.partitionBy("meter_id").orderBy("dtm")
+    whole = Window.partitionBy("meter_id")
+    staged = binned.select(
+        "meter_id", "dtm", *feats,
+        F.lead("dtm").over(w).alias("_next"), F.min("dtm").over(whole).alias("_first"))
+    shifted = staged.where(F.col("_next").isNotNull()).withColumn(
+        "dtm", F.timestamp_add("MINUTE", F.lit(30), F.col("dtm")))
+    block, hh = efa_positional(bin_index(F.col("dtm"), F.col("_first")))
+    mw = {f"disp_{s}_MW": F.col(f"disp_{s}_percent_kWh_per_kW_sum") / F.lit(100.0) * F.lit(float(D.BATTERY_MW))
+          for s in ("ffr", "dcl", "dch")}
+    out = shifted.select("meter_id", "dtm", *feats, *[v.alias(k) for k, v in mw.items()],
+                         block.alias("EFA_Block_Count"), hh.alias("EFA_HH_Count"))
+    return out.na.drop("any")
 
 
 def run_frequency_features(spark: SparkSession, data_dir: str, out_dir: str) -> str:
@@ -304,14 +294,14 @@ def frequency_halfhour_features(spark: SparkSession, data_dir: str) -> DataFrame
 def efa_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positional and clock-based EFA block and half-hour counters per meter grid bin."""
     valid = load_valid(spark, data_dir)
-    bins = valid.select("meter_id", floor_time(F.col("dtm")).alias("dtm")).distinct()
-    grid = dense_grid(bins, ["meter_id"], "dtm")
-    first = bins.groupBy("meter_id").agg(F.min("dtm").alias("_first"))
-    g = grid.join(first, "meter_id")
-    i = bin_index(F.col("dtm"), F.col("_first"))
+    bins = valid.groupBy("meter_id", floor_time(F.col("dtm")).alias("dtm")).agg(
+        F.lit(True).alias("_seen"))
+    grid = densify(bins, ["meter_id"], "dtm", [])
+    first = F.min("dtm").over(Window.partitionBy("meter_id"))
+    i = bin_index(F.col("dtm"), first)
     block, hh = efa_positional(i)
     hour, minute = F.hour("dtm"), F.minute("dtm")
-    return g.select(
+    return grid.select(
         "meter_id", "dtm", i.alias("bin_index"),
         block.alias("EFA_Block_Count"), hh.alias("EFA_HH_Count"),
         (F.floor(F.pmod(hour + 1, F.lit(24)) / 4) + 1).cast("int").alias("efa_block"),

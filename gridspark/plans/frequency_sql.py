@@ -284,3 +284,46 @@ SELECT meter_id, bin AS dtm, count(*) AS n_readings,
              ELSE 100.0 END) / 1800.0 / 100.0 * 32.0 AS disp_dch_MW
 FROM counted GROUP BY meter_id, bin
 """
+
+
+def _features_sql() -> str:
+    measures = ("f", "delta_freq", "disp_dcl_percent", "disp_dch_percent", "disp_ffr_percent",
+                "disp_dcl_percent_kWh_per_kW", "disp_dch_percent_kWh_per_kW", "disp_ffr_percent_kWh_per_kW")
+    no_skew = {"disp_dcl_percent", "disp_dch_percent", "disp_ffr_percent"}
+    aggs, outs = [], []
+    for m in measures:
+        aggs += [f"sum({m}) AS {m}_sum", f"avg({m}) AS {m}_mean", f"max({m}) AS {m}_max",
+                 f"min({m}) AS {m}_min", f"stddev_samp({m}) AS {m}_std",
+                 f"CASE WHEN count(*) < 3 THEN NULL WHEN max({m}) = min({m}) THEN 0.0 "
+                 f"ELSE skewness({m}) END AS {m}_skew"]
+        stats = ["sum", "mean", "max", "min", "std"] + ([] if m in no_skew else ["skew"])
+        outs += [f"coalesce(p.{m}_sum, 0.0) AS {m}_sum" if s == "sum" else f"p.{m}_{s} AS {m}_{s}"
+                 for s in stats]
+    mw = [f"coalesce(p.disp_{s}_percent_kWh_per_kW_sum, 0.0) / 100.0 * 32.0 AS disp_{s}_MW"
+          for s in ("ffr", "dcl", "dch")]
+    names = [o.rsplit(" AS ", 1)[1] for o in outs + mw]
+    return ("WITH " + VALID_READINGS_CTE + """,
+m AS (
+    SELECT meter_id, time_bucket(INTERVAL '30 minutes', dtm) AS bin, f, d AS delta_freq,
+           disp_dcl_percent, disp_dch_percent, disp_ffr_percent,
+           disp_dcl_percent / 1800.0 AS disp_dcl_percent_kWh_per_kW,
+           disp_dch_percent / 1800.0 AS disp_dch_percent_kWh_per_kW,
+           disp_ffr_percent / 1800.0 AS disp_ffr_percent_kWh_per_kW
+    FROM curves
+),
+b AS (SELECT meter_id, bin, """ + ", ".join(aggs) + """ FROM m GROUP BY meter_id, bin),
+bounds AS (SELECT meter_id, min(bin) AS lo, max(bin) AS hi FROM b GROUP BY meter_id),
+grid AS (SELECT meter_id, lo, unnest(generate_series(lo, hi, INTERVAL '30 minutes')) AS bin FROM bounds),
+g AS (
+    SELECT grid.meter_id, grid.bin AS dtm, CAST(date_diff('minute', grid.lo, grid.bin) // 30 AS BIGINT) AS i,
+           """ + ", ".join(outs + mw) + """
+    FROM grid LEFT JOIN b p ON p.meter_id = grid.meter_id AND p.bin = grid.bin - INTERVAL '30 minutes'
+)
+SELECT meter_id, dtm, """ + ", ".join(names) + """,
+       CAST(CASE WHEN i < 2 THEN 5 ELSE ((i - 2) // 8) % 12 END AS INTEGER) AS EFA_Block_Count,
+       CAST(CASE WHEN i = 0 THEN 6 WHEN i = 1 THEN 7 ELSE (i - 2) % 8 END AS INTEGER) AS EFA_HH_Count
+FROM g WHERE """ + " AND ".join(f"{n} IS NOT NULL" for n in names))
+
+
+FREQUENCY_HALFHOUR_FEATURES_SQL = _features_sql()
+FREQUENCY_SQL["frequency_halfhour_features"] = FREQUENCY_HALFHOUR_FEATURES_SQL

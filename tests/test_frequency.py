@@ -20,6 +20,7 @@ JOBS = {
     "efa_counters": fq.efa_counters,
     "efa_block_frequency_mean": fq.efa_block_frequency_mean,
     "lagged_features": fq.lagged_features,
+    "frequency_halfhour_features": lambda s, d: fq.frequency_features(fq.load_valid(s, d)),
 }
 
 
@@ -28,6 +29,7 @@ def test_matches_sql_sf001(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), sf001, FREQUENCY_SQL[name], rel=1e-9, abs_tol=1e-9)
 
 
-@pytest.mark.parametrize("name", ["validate_frequency", "halfhour_frequency_stats", "efa_counters"])
+@pytest.mark.parametrize("name", ["validate_frequency", "halfhour_frequency_stats", "efa_counters",
+                                  "frequency_halfhour_features"])
 def test_matches_sql_odd(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), odd_dir, FREQUENCY_SQL[name])
