@@ -46,12 +46,36 @@ def _r_factors(features: Sequence[str], target: str):
     return run
 
 
+# At most this many R factors reach the driver; more are first combined on executors.
+MAX_FACTORS_TO_DRIVER = 32
+
+
+def _combine_factors(width: int):
+    def run(batches):
+        rows = [np.stack(b["vals"].to_numpy()) for b in batches if len(b)]
+        if not rows:
+            return
+        r = np.linalg.qr(np.vstack(rows), mode="r")
+        if r.shape[0] < width:
+            r = np.vstack([r, np.zeros((width - r.shape[0], width))])
+        yield pd.DataFrame({"row": np.arange(width), "vals": list(r)})
+    return run
+
+
 def tsqr(df: DataFrame, features: Sequence[str], target: str) -> np.ndarray:
-    """Upper-triangular R of ``[1, X, y]`` over all rows of ``df``."""
+    """Upper-triangular R of ``[1, X, y]`` over all rows of ``df``.
+
+    Partition factors are combined in a second executor-side round over at most
+    :data:`MAX_FACTORS_TO_DRIVER` coalesced partitions, so the driver receives a bounded
+    number of (p + 2)-square factors however many partitions the data has.
+    """
     schema = T.StructType([T.StructField("row", T.IntegerType()),
                            T.StructField("vals", T.ArrayType(T.DoubleType()))])
-    parts = df.select(*features, target).mapInPandas(_r_factors(features, target), schema).collect()
     width = len(features) + 2
+    factors = df.select(*features, target).mapInPandas(_r_factors(features, target), schema)
+    # Coalescing never adds partitions, so small inputs pass through unchanged in count.
+    factors = factors.coalesce(MAX_FACTORS_TO_DRIVER).mapInPandas(_combine_factors(width), schema)
+    parts = factors.collect()
     if not parts:
         return np.zeros((width, width))
     stacked = np.array([p["vals"] for p in parts], dtype=float)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gridspark.functions.parsing import day_first_or_serial_date
 from gridspark.operators.timeseries import epoch_seconds
 from gridspark.session import fresh_dir
+from gridspark.sources.csv_files import split_sink
 from gridspark.sources.tables import RESPONSE_COLUMNS, read_table
 
 SERVICES = ("FFR", "DCL", "DCH", "DML", "DMH", "DRL", "DRH")
@@ -37,10 +38,8 @@ def run_unit_tenders(spark: SparkSession, data_dir: str, out_dir: str,
     ``out_dir`` is the caller's output folder, never the folder the reports came from.
     """
     bids = unit_bids(read_table(spark, data_dir, "tender_reports"), unit)
-    bids.where(F.col("status").isin("Accepted", "Rejected")) \
-        .withColumn("_status", F.col("status")) \
-        .write.partitionBy("_status").parquet(out_dir)
-    return out_dir
+    return split_sink(bids.where(F.col("status").isin("Accepted", "Rejected"))
+                      .withColumn("_status", F.col("status")), out_dir, "_status")
 
 
 def unit_tenders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridspark.functions.parsing import iso_date, iso_second, number_text, slash_minute, wall_clock
+from gridspark.operators.cleaning import time_split
 from gridspark.operators.timeseries import interpolate_linear, resample_ffill
 from gridspark.operators.upsert import latest_per_key, upsert_partitions
 from gridspark.session import fresh_dir
@@ -110,10 +111,7 @@ def half_hourly_day_ahead(prices: DataFrame, train_end: dt.datetime = TRAIN_END,
         .withColumn("_series", F.lit(0))
     filled = interpolate_linear(hourly, ["_series"], ["date_time"], "value")
     grid = resample_ffill(filled, ["_series"], "date_time", ["value"])
-    train_end_c = F.lit(train_end).cast("timestamp_ntz")
-    test_end_c = F.lit(test_end).cast("timestamp_ntz")
-    split = F.when(F.col("date_time") <= train_end_c, F.lit("train")) \
-        .when(F.col("date_time") <= test_end_c, F.lit("test"))
+    split = time_split(F.col("date_time"), train_end, test_end)
     return grid.select("date_time", "value", split.alias("split")).where(F.col("split").isNotNull())
 
 

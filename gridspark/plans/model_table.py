@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from gridspark.functions import dispatch as D
 from gridspark.plans import base_tables as bt
 from gridspark.plans import frequency as fq
+from gridspark.operators.cleaning import exclude_time_range, exclude_value_band
 from gridspark.plans.market import auction_rows, half_hourly_auction
 from gridspark.operators.timeseries import floor_time, row_frame_features
 from gridspark.session import fresh_dir
@@ -125,10 +126,7 @@ def complete_training_rows(spark: SparkSession, data_dir: str,
 def filter_training_rows(complete: DataFrame) -> DataFrame:
     """4-sigma target clip, then the flat-lined band and the excluded date range."""
     clipped = bt.sigma_clip(complete, TARGET, CLIP_SIGMAS).drop("clip_mean", "clip_std")
-    lo, hi = FLAT_BAND
-    start, end = EXCLUDED_RANGE
-    return clipped.where(~F.col(TARGET).between(lo, hi)).where(
-        ~F.col(TIME).between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+    return exclude_time_range(exclude_value_band(clipped, TARGET, *FLAT_BAND), TIME, *EXCLUDED_RANGE)
 
 
 def write_training_table(spark: SparkSession, data_dir: str, out_dir: str,

@@ -32,7 +32,8 @@ FEATS = ["x1", "x2", "x3", "x4"]
 
 
 def test_ols_matches_numpy_and_residual_laws(spark):
-    df = _frame(spark, 400).repartition(5)
+    # More partitions than factors allowed to reach the driver: exercises the combine step.
+    df = _frame(spark, 400).repartition(40)
     fit = ols(df, FEATS, TARGET)
     pdf = df.toPandas()
     x = np.hstack([np.ones((len(pdf), 1)), pdf[FEATS].to_numpy()])

@@ -164,3 +164,27 @@ def test_halfhour_mw_independent_of_partitioning(spark, sf0001):
     for x, y in zip(a, b):
         assert x["n_readings"] == y["n_readings"]
         assert math.isclose(x["disp_ffr_MW"], y["disp_ffr_MW"], rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_cleaning_and_rows(spark, tmp_path):
+    from gridspark.operators.cleaning import sanitize_column_names, sentinel_to_null
+    from gridspark.operators.rows import tail_rows, warmup_prefix
+    from gridspark.sources.csv_files import csv_scan, csv_sink
+
+    df = spark.createDataFrame([(1, "a"), (2, " - "), (3, None)], "`E_AB-1` int, `v.x` string")
+    assert sanitize_column_names(df).columns == ["E_AB1", "vx"]
+    with pytest.raises(ValueError):
+        sanitize_column_names(spark.createDataFrame([(1, 2)], "`a-b` int, `ab` int"))
+    assert [r[0] for r in df.select(sentinel_to_null(F.col("`v.x`"))).collect()] == ["a", None, None]
+
+    train = spark.createDataFrame([(i, float(i)) for i in range(10)], "t int, y double")
+    assert [r["t"] for r in tail_rows(train, [], "t", 3).orderBy("t").collect()] == [7, 8, 9]
+    test = spark.createDataFrame([(10,), (11,)], "t int")
+    warm = warmup_prefix(train, test, "t", 2, "y").orderBy("t").collect()
+    assert [(r["t"], r["is_warmup"]) for r in warm] == [(8, True), (9, True), (10, False), (11, False)]
+
+    path = str(tmp_path / "csv")
+    csv_sink(spark.createDataFrame([("0", 1.5, "x"), ("1", None, "y")], "_index string, a double, b string"),
+             path, single_file=True)
+    back = csv_scan(spark, path, spark.createDataFrame([], "a double, b string").schema, index_column=True)
+    assert sorted(back.collect(), key=lambda r: r["b"]) == [(1.5, "x"), (None, "y")]
