@@ -9,6 +9,8 @@ in a daylight-saving gap).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -106,3 +108,11 @@ def number_text(text: Column) -> Column:
     """Trimmed number text as DOUBLE; '-', empty and junk give NULL, non-finite too."""
     t = F.trim(text)
     return F.when(t.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"), t.try_cast("double"))
+
+
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal from its wall-clock text, so neither the Python
+    process's nor the session's time zone can shift it."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.functions.parsing import ntz_literal
+
 NAME_JUNK = re.compile(r"[^A-Za-z0-9_]")
 
 
@@ -34,13 +36,13 @@ def exclude_value_band(df: DataFrame, col: str, lo: float, hi: float) -> DataFra
 
 def exclude_time_range(df: DataFrame, ts: str, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
     """Remove rows with ``lo <= ts <= hi``."""
-    return df.where(~F.col(ts).between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")))
+    return df.where(~F.col(ts).between(ntz_literal(lo), ntz_literal(hi)))
 
 
 def time_split(ts: Column, train_end: dt.datetime, test_end: dt.datetime) -> Column:
     """'train' up to and including ``train_end``, 'test' up to ``test_end``, else NULL."""
-    return (F.when(ts <= F.lit(train_end).cast("timestamp_ntz"), F.lit("train"))
-            .when(ts <= F.lit(test_end).cast("timestamp_ntz"), F.lit("test")))
+    return (F.when(ts <= ntz_literal(train_end), F.lit("train"))
+            .when(ts <= ntz_literal(test_end), F.lit("test")))
 
 
 def split_by_service(df: DataFrame, services: Sequence[str]) -> DataFrame:

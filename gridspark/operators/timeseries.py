@@ -99,6 +99,29 @@ def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
 
 
+def forward_fill_blocked(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
+                         block: Column) -> DataFrame:
+    """:func:`forward_fill` for long series, without one task per series.
+
+    ``block`` cuts each series into consecutive pieces along ``order`` (e.g. the row id
+    divided by a block length). Pieces fill themselves in parallel; each piece then takes,
+    for values still missing, the last non-NULL value of the pieces before it, found
+    from a small table of one row per piece.
+    """
+    staged = df.withColumn("_blk", block)
+    w_local = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = staged.withColumns({c: F.last(c, ignorenulls=True).over(w_local) for c in cols})
+    # Last non-NULL value of each piece (NULL ordering values are ignored by max_by).
+    tails = staged.groupBy(*keys, "_blk").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_t_{c}") for c in cols])
+    w_before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select(*keys, "_blk", *[F.last(f"_t_{c}", ignorenulls=True).over(w_before).alias(f"_c_{c}")
+                                          for c in cols])
+    joined = local.join(carry, [*keys, "_blk"], "left")
+    return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_c_{c}")) for c in cols}) \
+        .drop("_blk", *[f"_c_{c}" for c in cols])
+
+
 def interpolate_linear(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                        col: str) -> DataFrame:
     """Fill NULLs linearly by row position between the nearest non-NULL neighbours.

@@ -12,8 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.functions.parsing import slash_minute
-from gridspark.operators.timeseries import forward_fill
+from gridspark.functions.parsing import ntz_literal, slash_minute
+from gridspark.operators.timeseries import forward_fill_blocked
 from gridspark.session import fresh_dir
 from gridspark.sources.tables import read_table
 
@@ -22,6 +22,8 @@ from gridspark.sources.tables import read_table
 DROP_SUBSTRINGS = ("id", "Brackwell", "Tullan", "timezone", "utc_offset", "longitude",
                    "latitude", "elevation", "generationtime", "price")
 TIME_COLUMN = "utc_settlement_datetime"
+# Rows per piece when forward-filling a table in id order (about six weeks of half-hours).
+FILL_BLOCK_ROWS = 2048
 
 
 def drop_columns_like(df: DataFrame, substrings, keep=()) -> DataFrame:
@@ -49,7 +51,7 @@ def pruned_base(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = base_rows(spark, data_dir)
     pruned = drop_columns_like(rows, DROP_SUBSTRINGS, keep=("id", "split"))
     fill = [c for c in pruned.columns if c not in ("id", "split", TIME_COLUMN, "t")]
-    filled = forward_fill(pruned, ["split"], ["id"], fill)
+    filled = forward_fill_blocked(pruned, ["split"], "id", fill, F.floor(F.col("id") / FILL_BLOCK_ROWS))
     return filled.select("split", TIME_COLUMN, *fill, "id", "t")
 
 
@@ -169,8 +171,7 @@ def period_flag(t: Column, periods=DX_PERIODS, whole_last_day: bool = False) ->
         if whole_last_day:
             cond = cond | F.to_date(t).between(F.lit(start), F.lit(end))
         else:
-            lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-            hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+            lo, hi = ntz_literal(start), ntz_literal(end)
             cond = cond | t.between(lo, hi)
     return cond.cast("int")
 

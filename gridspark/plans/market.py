@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridspark.functions.parsing import iso_date, iso_second, number_text, slash_minute, wall_clock
+from gridspark.functions.parsing import iso_date, iso_second, ntz_literal, number_text, slash_minute, wall_clock
 from gridspark.operators.cleaning import time_split
 from gridspark.operators.timeseries import interpolate_linear, resample_ffill
 from gridspark.operators.upsert import latest_per_key, upsert_partitions
@@ -44,8 +44,8 @@ def market_results_by_service(spark: SparkSession, data_dir: str,
     window ever sees the auction rows themselves.
     """
     rows = auction_rows(spark, data_dir).where(
-        F.col("delivery_start").between(F.lit(lo).cast("timestamp_ntz"),
-                                        F.lit(hi).cast("timestamp_ntz")))
+        F.col("delivery_start").between(ntz_literal(lo),
+                                        ntz_literal(hi)))
     days = rows.select("efa_date").distinct()
     numbered = days.withColumn(
         "date_number", (F.dense_rank().over(Window.orderBy("efa_date")) - 1).cast("int"))

@@ -20,17 +20,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.functions import dispatch as D
 from gridspark.plans import base_tables as bt
 from gridspark.plans import frequency as fq
 from gridspark.operators.cleaning import exclude_time_range, exclude_value_band
 from gridspark.plans.market import auction_rows, half_hourly_auction
-from gridspark.operators.timeseries import floor_time, row_frame_features
+from gridspark.operators.timeseries import row_frame_features
+from gridspark.operators.upsert import path_exists
 from gridspark.session import fresh_dir
-from gridspark.sources.tables import read_table
+from gridspark.sources.tables import table_path
 
 NATIONAL_METER = "NAT-0001"
 SYSTEM_METER = "SYSTEM"
@@ -142,13 +142,36 @@ def write_training_table(spark: SparkSession, data_dir: str, out_dir: str,
     return rows_path
 
 
+MODEL_INPUTS = ("base_train", "base_test", "freq_readings", "auction_results", "bank_holidays")
+_WRITTEN: dict[tuple, str] = {}
+
+
+def _input_signature(spark: SparkSession, data_dir: str) -> tuple:
+    """Path, size and modification time of every input table file (any file system)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = [data_dir]
+    for name in MODEL_INPUTS:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        for st in fs.listStatus(path):
+            sig.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
+    return tuple(sig)
+
+
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model rows: one per training half-hour with complete features, written once.
 
     Writing the table cuts the long feature lineage, so every model fitted on it starts
-    from a plain Parquet scan.
+    from a plain Parquet scan. Within one application the written table is reused while
+    the input files are unchanged (same paths, sizes and modification times).
     """
-    return spark.read.parquet(write_training_table(spark, data_dir, fresh_dir(spark, "training_table")))
+    key = (spark.sparkContext.applicationId, _input_signature(spark, data_dir))
+    path = _WRITTEN.get(key)
+    if path is None or not path_exists(spark, f"{path}/_SUCCESS"):
+        path = write_training_table(spark, data_dir, fresh_dir(spark, "training_table"))
+        _WRITTEN[key] = path
+    return spark.read.parquet(path)
 
 
 def test_features(spark: SparkSession, data_dir: str, merged: DataFrame | None = None) -> DataFrame:

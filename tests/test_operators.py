@@ -188,3 +188,17 @@ def test_cleaning_and_rows(spark, tmp_path):
              path, single_file=True)
     back = csv_scan(spark, path, spark.createDataFrame([], "a double, b string").schema, index_column=True)
     assert sorted(back.collect(), key=lambda r: r["b"]) == [(1.5, "x"), (None, "y")]
+
+
+def test_blocked_forward_fill_equals_plain(spark):
+    from gridspark.operators.timeseries import forward_fill, forward_fill_blocked
+
+    rng = random.Random(3)
+    rows = [(k, i, None if rng.random() < 0.7 else float(i), None if i < 5 else (None if rng.random() < 0.9 else 1.0))
+            for k in (0, 1) for i in range(300)]
+    df = spark.createDataFrame(rows, "k int, i int, a double, b double")
+    plain = forward_fill(df, ["k"], ["i"], ["a", "b"]).collect()
+    blocked = forward_fill_blocked(df, ["k"], "i", ["a", "b"], F.floor(F.col("i") / 16)).collect()
+    want = sorted((r["k"], r["i"], r["a"], r["b"]) for r in plain)
+    got = sorted((r["k"], r["i"], r["a"], r["b"]) for r in blocked)
+    assert got == want
