@@ -132,12 +132,15 @@ def interpolate_linear(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     w_order = Window.partitionBy(*keys).orderBy(*order)
     back = w_order.rowsBetween(Window.unboundedPreceding, 0)
-    ahead = w_order.rowsBetween(0, Window.unboundedFollowing)
+    # "Next non-NULL" as a running frame in reverse order: a frame reaching to the end of
+    # the partition would be re-aggregated for every row.
+    ahead = Window.partitionBy(*keys).orderBy(*[F.col(o).desc() for o in order]) \
+        .rowsBetween(Window.unboundedPreceding, 0)
     pos = "_pos"
     out = df.withColumn(pos, F.row_number().over(w_order))
     known = F.when(F.col(col).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(col).alias("v")))
     out = out.withColumn("_prev", F.last(known, ignorenulls=True).over(back)) \
-             .withColumn("_next", F.first(known, ignorenulls=True).over(ahead))
+             .withColumn("_next", F.last(known, ignorenulls=True).over(ahead))
     prev_p, prev_v = F.col("_prev.p"), F.col("_prev.v")
     next_p, next_v = F.col("_next.p"), F.col("_next.v")
     filled = (
@@ -161,24 +164,21 @@ def resample_ffill(df: DataFrame, keys: Sequence[str], ts: str, value_cols: Sequ
     """
     w = Window.partitionBy(*keys).orderBy(ts)
     step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(step_seconds))
-    first_grid = floor_time(F.col(ts), step_seconds)
-    # First grid point at or after ts.
-    ceil_grid = F.when(first_grid == F.col(ts), first_grid).otherwise(first_grid + step)
+    own_grid = floor_time(F.col(ts), step_seconds)
+    on_grid = own_grid == F.col(ts)
     nxt = F.lead(ts).over(w)
-    prev = F.lag(ts).over(w)
-    # Last grid point before the next row (or this row's own bin for the last row).
-    last_grid = F.when(nxt.isNull(), first_grid).otherwise(
+    is_first = F.lag(ts).over(w).isNull()
+    # From: this row's grid point; an off-grid row starts one step later, except the
+    # first row, whose preceding grid point is emitted with NULL values.
+    start = F.when(on_grid | is_first, own_grid).otherwise(own_grid + step)
+    # To: the last grid point before the next row, or this row's own bin for the last row.
+    end = F.when(nxt.isNull(), own_grid).otherwise(
         floor_time(F.timestamp_add("MICROSECOND", F.lit(-1), nxt), step_seconds))
-    staged = df.select(*keys, ts, *value_cols,
-                       ceil_grid.alias("_from"), last_grid.alias("_to"),
-                       prev.isNull().alias("_is_first"))
-    covered = staged.where(F.col("_from") <= F.col("_to")).select(
-        *keys, *value_cols, F.explode(F.sequence("_from", "_to", step)).alias(ts))
-    # Leading grid point before an off-grid first row carries NULL values.
-    lead_in = staged.where(F.col("_is_first") & (floor_time(F.col(ts), step_seconds) != F.col(ts))) \
-        .select(*keys, *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in value_cols],
-                floor_time(F.col(ts), step_seconds).alias(ts))
-    return covered.unionByName(lead_in)
+    staged = df.select(*keys, F.col(ts).alias("_t"), *value_cols, start.alias("_from"), end.alias("_to"))
+    exploded = staged.where(F.col("_from") <= F.col("_to")).select(
+        *keys, "_t", *value_cols, F.explode(F.sequence("_from", "_to", step)).alias(ts))
+    before = F.col(ts) < F.col("_t")
+    return exploded.select(*keys, ts, *[F.when(~before, F.col(c)).alias(c) for c in value_cols])
 
 
 def full_frame(agg: Column, c: str, frame, n: int) -> Column:
