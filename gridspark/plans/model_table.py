@@ -61,13 +61,24 @@ CATEGORICAL = ("year", "season", "is_winter", "month", "week_of_year", "day", "d
                "EFA_Block_Count", "EFA_HH_Count", "in_dx")
 
 
+# Site-logger readings rank after every national one: their ordering key is offset by 2^62.
+_SITE_OFFSET = 1 << 62
+
+
 def system_readings(valid: DataFrame, national: str = NATIONAL_METER) -> DataFrame:
-    """One reading per second across feeds: national first, then the earliest landed."""
-    ranked = valid.withColumn("_pref", (F.col("meter_id") != F.lit(national)).cast("int"))
-    best = ranked.groupBy("dtm").agg(
-        F.min_by(F.struct("reading_id", "f_exact", "f"), F.struct("_pref", "reading_id")).alias("_r"))
-    return best.select(F.col("_r.reading_id").alias("reading_id"), F.lit(SYSTEM_METER).alias("meter_id"),
-                       "dtm", F.col("_r.f_exact").alias("f_exact"), F.col("_r.f").alias("f"))
+    """One reading per second across feeds: national first, then the earliest landed.
+
+    The preference is folded into one integer ordering key, so the choice is a
+    fixed-width ``min``/``min_by`` hash aggregation (no sort-based aggregate over the
+    largest table).
+    """
+    key = F.col("reading_id") + F.when(F.col("meter_id") == F.lit(national), F.lit(0)) \
+        .otherwise(F.lit(_SITE_OFFSET))
+    best = valid.withColumn("_k", key).groupBy("dtm").agg(
+        F.min("_k").alias("_k"), F.min_by("f_exact", "_k").alias("f_exact"))
+    return best.select(F.pmod(F.col("_k"), F.lit(_SITE_OFFSET)).alias("reading_id"),
+                       F.lit(SYSTEM_METER).alias("meter_id"), "dtm", "f_exact",
+                       F.col("f_exact").cast("double").alias("f"))
 
 
 def frequency_model_features(spark: SparkSession, data_dir: str) -> DataFrame:

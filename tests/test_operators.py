@@ -202,3 +202,17 @@ def test_blocked_forward_fill_equals_plain(spark):
     want = sorted((r["k"], r["i"], r["a"], r["b"]) for r in plain)
     got = sorted((r["k"], r["i"], r["a"], r["b"]) for r in blocked)
     assert got == want
+
+
+def test_system_readings_prefer_national(spark):
+    from decimal import Decimal
+
+    from gridspark.plans.model_table import system_readings
+
+    t = dt.datetime(2022, 4, 1, 0, 0, 1)
+    u = dt.datetime(2022, 4, 1, 0, 0, 2)
+    rows = [(5, "FM_X", t, Decimal("49.9")), (9, "NAT-0001", t, Decimal("50.1")),
+            (3, "FM_Y", u, Decimal("50.2")), (2, "FM_X", u, Decimal("50.3"))]
+    df = spark.createDataFrame(rows, "reading_id long, meter_id string, dtm timestamp_ntz, f_exact decimal(18,9)")
+    got = {r["dtm"]: (r["reading_id"], r["f"]) for r in system_readings(df).collect()}
+    assert got == {t: (9, 50.1), u: (2, 50.3)}
