@@ -374,3 +374,29 @@ __all__ = [
     "frequency_features", "frequency_halfhour_features", "efa_counters",
     "efa_block_frequency_mean", "frequency_percentiles_approx", "lagged_features",
 ]
+
+
+# Operational and statutory frequency limits around 50 Hz, Hz.
+OPERATIONAL_LIMIT_HZ, STATUTORY_LIMIT_HZ = 0.2, 0.5
+
+
+def frequency_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter and day: valid seconds, seconds beyond the operational (0.2 Hz) and
+    statutory (0.5 Hz) limits, and the largest deviation either way."""
+    valid = load_valid(spark, data_dir)
+    d = D.deviation(F.col("f_exact"))
+    dev = F.abs(d)
+    return valid.groupBy("meter_id", F.to_date("dtm").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count(F.when(dev > OPERATIONAL_LIMIT_HZ, 1)).alias("n_beyond_operational"),
+        F.count(F.when(dev > STATUTORY_LIMIT_HZ, 1)).alias("n_beyond_statutory"),
+        F.min(d).alias("min_deviation"), F.max(d).alias("max_deviation"))
+
+
+def daily_dispatch_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter and day: MWh the 32 MW battery would have delivered under FFR, DCL and
+    DCH (half-hourly MW times half an hour, summed over the day's half-hours)."""
+    mw = halfhour_dispatch_mw(spark, data_dir)
+    return mw.groupBy("meter_id", F.to_date("dtm").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_halfhours"),
+        *[(F.sum(f"disp_{s}_MW") * F.lit(0.5)).alias(f"disp_{s}_MWh") for s in ("ffr", "dcl", "dch")])

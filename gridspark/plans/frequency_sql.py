@@ -327,3 +327,21 @@ FROM g WHERE """ + " AND ".join(f"{n} IS NOT NULL" for n in names))
 
 FREQUENCY_HALFHOUR_FEATURES_SQL = _features_sql()
 FREQUENCY_SQL["frequency_halfhour_features"] = FREQUENCY_HALFHOUR_FEATURES_SQL
+
+FREQUENCY_EXCURSIONS_SQL = "WITH " + VALID_READINGS_CTE + """
+SELECT meter_id, CAST(dtm AS DATE) AS day, count(*) AS n_readings,
+       count(*) FILTER (WHERE abs(d) > 0.2) AS n_beyond_operational,
+       count(*) FILTER (WHERE abs(d) > 0.5) AS n_beyond_statutory,
+       min(d) AS min_deviation, max(d) AS max_deviation
+FROM dev GROUP BY meter_id, CAST(dtm AS DATE)
+"""
+
+DAILY_DISPATCH_ENERGY_SQL = """
+WITH hh AS (""" + HALFHOUR_DISPATCH_MW_SQL + """)
+SELECT meter_id, CAST(dtm AS DATE) AS day, count(*) AS n_halfhours,
+       sum(disp_ffr_MW) * 0.5 AS disp_ffr_MWh, sum(disp_dcl_MW) * 0.5 AS disp_dcl_MWh,
+       sum(disp_dch_MW) * 0.5 AS disp_dch_MWh
+FROM hh GROUP BY meter_id, CAST(dtm AS DATE)
+"""
+FREQUENCY_SQL["frequency_excursions"] = FREQUENCY_EXCURSIONS_SQL
+FREQUENCY_SQL["daily_dispatch_energy"] = DAILY_DISPATCH_ENERGY_SQL

@@ -223,3 +223,15 @@ def generation_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     if months:
         upsert_generation(spark, target, raw.where(pub_month == F.lit(months[-1])))
     return read_generation_table(spark, target)
+
+
+def auction_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service and EFA date: blocks published, total cleared MW, and the
+    volume-weighted mean clearing price over blocks with a price (NULL if none)."""
+    rows = auction_rows(spark, data_dir)
+    priced = F.col("clearing_price").isNotNull()
+    vol = F.when(priced, F.col("cleared_volume"))
+    return rows.groupBy("service", "efa_date").agg(
+        F.count(F.lit(1)).alias("n_blocks"),
+        F.sum("cleared_volume").alias("cleared_volume_total"),
+        F.try_divide(F.sum(vol * F.col("clearing_price")), F.sum(vol)).alias("clearing_price_vwap"))

@@ -101,7 +101,7 @@ SELECT ngc_bm_unit_id, CAST(settlement_date AS DATE) AS settlement_date, settlem
 FROM r WHERE rk = 1
 """
 
-# One row per period; the unit map is rendered as sorted "unit=quantity" text for comparison.
+# One row per period with a map of every unit's kept quantity, 0 where the unit has no row.
 PREPARE_GENERATION_SQL = r"""
 WITH r AS (
     SELECT *, row_number() OVER (PARTITION BY ngc_bm_unit_id, settlement_date, settlement_period
@@ -132,3 +132,13 @@ MARKET_SQL = {
     "prepare_day_ahead": PREPARE_DAY_AHEAD_SQL,
     "generation_latest_revision": GENERATION_LATEST_REVISION_SQL,
 }
+
+AUCTION_DAILY_SUMMARY_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM auction_results)
+SELECT service, CAST(efa_date AS DATE) AS efa_date, count(*) AS n_blocks,
+       sum(cleared_volume) AS cleared_volume_total,
+       sum(CASE WHEN clearing_price IS NOT NULL THEN cleared_volume * clearing_price END)
+         / nullif(sum(CASE WHEN clearing_price IS NOT NULL THEN cleared_volume END), 0) AS clearing_price_vwap
+FROM r GROUP BY service, CAST(efa_date AS DATE)
+"""
+MARKET_SQL["auction_daily_summary"] = AUCTION_DAILY_SUMMARY_SQL

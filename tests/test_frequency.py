@@ -21,6 +21,8 @@ JOBS = {
     "efa_block_frequency_mean": fq.efa_block_frequency_mean,
     "lagged_features": fq.lagged_features,
     "frequency_halfhour_features": lambda s, d: fq.frequency_features(fq.load_valid(s, d)),
+    "frequency_excursions": fq.frequency_excursions,
+    "daily_dispatch_energy": fq.daily_dispatch_energy,
 }
 
 

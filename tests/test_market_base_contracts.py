@@ -18,6 +18,7 @@ JOBS = {
     "prepare_auction": (mk.prepare_auction, MARKET_SQL),
     "prepare_day_ahead": (mk.prepare_day_ahead, MARKET_SQL),
     "generation_latest_revision": (mk.generation_latest_revision, MARKET_SQL),
+    "auction_daily_summary": (mk.auction_daily_summary, MARKET_SQL),
     "prepare_base": (bt.prepare_base, BASE_SQL),
     "datetime_features": (bt.datetime_features, BASE_SQL),
     "calendar_features_corrected": (bt.calendar_features_corrected, BASE_SQL),
