@@ -153,21 +153,28 @@ def interpolate_linear(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def resample_ffill(df: DataFrame, keys: Sequence[str], ts: str, value_cols: Sequence[str],
-                   step_seconds: int = HALF_HOUR_SECONDS) -> DataFrame:
+                   step_seconds: int = HALF_HOUR_SECONDS, coarse: Column | None = None) -> DataFrame:
     """Backward as-of upsampling onto a clock-aligned grid, without a join.
 
     Each grid point from the first row's bin to the last row's bin takes the whole row
     (NULLs included) of the latest input time at or before it. Every input row emits the
     grid points in ``[ts, next_ts)``; the last row emits only its own grid point. A first
     row that is off the grid yields a leading grid point with NULL values. Input times
-    must be unique per series.
+    must be unique per series. With ``coarse`` (a column monotone in ``ts`` cutting each
+    series into pieces), the successor comes from row positions and an equi-join rather
+    than from a window over the whole series.
     """
-    w = Window.partitionBy(*keys).orderBy(ts)
     step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(step_seconds))
     own_grid = floor_time(F.col(ts), step_seconds)
     on_grid = own_grid == F.col(ts)
-    nxt = F.lead(ts).over(w)
-    is_first = F.lag(ts).over(w).isNull()
+    if coarse is None:
+        w = Window.partitionBy(*keys).orderBy(ts)
+        nxt, is_first = F.lead(ts).over(w), F.lag(ts).over(w).isNull()
+    else:
+        from gridspark.operators.blocked import next_by_position
+
+        df = next_by_position(df, keys, ts, coarse)
+        nxt, is_first = F.col("_next"), F.col("_is_first")
     # From: this row's grid point; an off-grid row starts one step later, except the
     # first row, whose preceding grid point is emitted with NULL values.
     start = F.when(on_grid | is_first, own_grid).otherwise(own_grid + step)

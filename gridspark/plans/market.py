@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 
 from gridspark.functions.parsing import iso_date, iso_second, ntz_literal, number_text, slash_minute, wall_clock
 from gridspark.operators.cleaning import time_split
-from gridspark.operators.timeseries import interpolate_linear, resample_ffill
+from gridspark.operators.blocked import interpolate_linear_blocked
+from gridspark.operators.timeseries import resample_ffill
 from gridspark.operators.upsert import latest_per_key, upsert_partitions
 from gridspark.session import fresh_dir
 from gridspark.sources.tables import read_table
@@ -100,17 +101,17 @@ def half_hourly_day_ahead(prices: DataFrame, train_end: dt.datetime = TRAIN_END,
                           test_end: dt.datetime = TEST_END) -> DataFrame:
     """Hourly price text to a gap-free half-hourly series labelled train or test.
 
-    The series is calendar-bounded (24 rows a day), so its ordered steps run as one
-    window series; repeated clock hours keep the larger price.
+    Repeated clock hours keep the larger price. Interpolation and upsampling work on row
+    positions by month-long pieces, so no step needs the whole series in one task.
     """
     parsed = prices.select(
         slash_minute(F.col("date_time"), day_first=True).alias("date_time"),
         number_text(F.col("value")).alias("value"),
     ).where(F.col("date_time").isNotNull())
-    hourly = parsed.groupBy("date_time").agg(F.max("value").alias("value")) \
-        .withColumn("_series", F.lit(0))
-    filled = interpolate_linear(hourly, ["_series"], ["date_time"], "value")
-    grid = resample_ffill(filled, ["_series"], "date_time", ["value"])
+    hourly = parsed.groupBy("date_time").agg(F.max("value").alias("value"))
+    month = F.year("date_time") * 100 + F.month("date_time")
+    filled = interpolate_linear_blocked(hourly, [], "date_time", "value", month)
+    grid = resample_ffill(filled, [], "date_time", ["value"], coarse=month)
     split = time_split(F.col("date_time"), train_end, test_end)
     return grid.select("date_time", "value", split.alias("split")).where(F.col("split").isNotNull())
 

@@ -13,7 +13,7 @@ reading where it has one, else the earliest site-logger reading. Lag and rolling
 features run over the complete half-hourly timeline of the base tables (true time
 frames; a half-hour without readings has zero dispatch sums), and incomplete rows are
 dropped only once all features exist. The base timeline is calendar-bounded (48 rows a
-day), so its ordered window is small however large the readings feed grows.
+day); lag frames run per block of row positions with a halo of the preceding rows.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from gridspark.plans import base_tables as bt
 from gridspark.plans import frequency as fq
 from gridspark.operators.cleaning import exclude_time_range, exclude_value_band
 from gridspark.plans.market import auction_rows, half_hourly_auction
-from gridspark.operators.timeseries import row_frame_features
+from gridspark.operators.blocked import row_frame_features_blocked
 from gridspark.operators.upsert import path_exists
 from gridspark.session import fresh_dir
 from gridspark.sources.tables import table_path
@@ -115,10 +115,11 @@ def _featured(spark: SparkSession, data_dir: str, merged: DataFrame | None = Non
     # Lag inputs on the full timeline: a half-hour without readings dispatched nothing.
     # Zero-filled copies feed the frames; the inputs themselves keep their NULLs.
     zero = {f"_z_{c}": F.coalesce(F.col(c), F.lit(0.0)) for c in LAG_INPUTS}
-    staged = feats.withColumns(zero).withColumn("_series", F.lit(0))
-    lagged = row_frame_features(staged, ["_series"], [TIME], list(zero), MODEL_LAG_SPEC)
+    staged = feats.withColumns(zero)
+    month = F.year(TIME) * 100 + F.month(TIME)
+    lagged = row_frame_features_blocked(staged, [], TIME, list(zero), MODEL_LAG_SPEC, month)
     renamed = {f"_z_{c}{suffix}": f"{c}{suffix}" for c in LAG_INPUTS for suffix, _, _ in MODEL_LAG_SPEC}
-    return lagged.withColumnsRenamed(renamed).drop("_series", *zero)
+    return lagged.withColumnsRenamed(renamed).drop(*zero)
 
 
 def _feature_order(df: DataFrame) -> list[str]:

@@ -216,3 +216,27 @@ def test_system_readings_prefer_national(spark):
     df = spark.createDataFrame(rows, "reading_id long, meter_id string, dtm timestamp_ntz, f_exact decimal(18,9)")
     got = {r["dtm"]: (r["reading_id"], r["f"]) for r in system_readings(df).collect()}
     assert got == {t: (9, 50.1), u: (2, 50.3)}
+
+
+def test_blocked_row_frames_and_interpolation_equal_plain(spark):
+    from gridspark.operators.blocked import interpolate_linear_blocked, row_frame_features_blocked
+    from gridspark.operators.timeseries import row_frame_features
+
+    rng = random.Random(9)
+    rows = [(k, i, None if rng.random() < 0.4 else float(rng.randint(-50, 50)))
+            for k in (0, 1) for i in range(0, 700, rng.choice([1, 1, 2]))]
+    rows += [(2, 0, None), (2, 1, 4.0)]  # a short series with a leading gap
+    df = spark.createDataFrame(rows, "k int, i int, v double")
+    spec = (("_l1", "lag", 1), ("_l2", "lag", 2), ("_a8", "avg", 8), ("_m48", "max", 48),
+            ("_s24", "sum", 24), ("_d2", "diff", 2))
+    coarse = F.floor(F.col("i") / 37)
+    plain = row_frame_features(df, ["k"], ["i"], ["v"], spec).collect()
+    blocked = row_frame_features_blocked(df, ["k"], "i", ["v"], spec, coarse, block_rows=50).collect()
+    assert sorted(map(tuple, plain), key=repr) == sorted(map(tuple, blocked), key=repr)
+
+    plain_i = interpolate_linear(df, ["k"], ["i"], "v").collect()
+    blocked_i = interpolate_linear_blocked(df, ["k"], "i", "v", coarse, block_rows=50).collect()
+    def norm(rs):
+        return sorted(((r["k"], r["i"], None if r["v"] is None else round(r["v"], 9)) for r in rs), key=repr)
+
+    assert norm(plain_i) == norm(blocked_i)
