@@ -72,8 +72,12 @@ def classify_readings(raw: DataFrame) -> DataFrame:
     separates the kept reading from its repeats. Keys are seconds, so no group is large.
     """
     checked = check_readings(raw)
-    w = Window.partitionBy("meter_id", "dtm_ts").orderBy("reading_id")
-    rank = F.when(F.col("reason").isNull(), F.row_number().over(w))
+    # Rejected records need no rank; keying them by their own id keeps unparseable
+    # records of one meter from piling into a single (meter, NULL) partition.
+    valid = F.col("reason").isNull()
+    w = Window.partitionBy("meter_id", F.when(valid, F.col("dtm_ts")),
+                           F.when(~valid, F.col("reading_id"))).orderBy("reading_id")
+    rank = F.when(valid, F.row_number().over(w))
     return checked.withColumn(
         "outcome",
         F.when(F.col("reason").isNotNull(), F.lit("reject"))

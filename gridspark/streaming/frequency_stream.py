@@ -108,6 +108,7 @@ ALLOWED_LATENESS_MINUTES = 60
 BIN_SECONDS = 1800
 # Event-time slack: records sharing the previous batch's last arrival second still count.
 WATERMARK_DELAY = "1 minute"
+NON_COUNTING_SPREAD = 64
 
 _BIN_OUT = T.StructType([
     T.StructField("meter_id", T.StringType()),
@@ -130,8 +131,8 @@ _STATE_COLS = ("sec", "rid", "ffr", "dcl", "dch")
 def _close_bins(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per (meter, half-hour): keep the first arrival of each second; emit once at timeout.
 
-    Groups without a half-hour (invalid or late records, end-of-feed markers) only carry
-    arrival time and keep no state.
+    Groups without a half-hour (negative keys: invalid or late records, end-of-feed
+    markers) only carry arrival time and keep no state.
     """
     meter_id, bin_s = key
     if state.hasTimedOut:
@@ -141,7 +142,7 @@ def _close_bins(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
                             "ffr_sum": [float(sum(ffr))], "dcl_sum": [float(sum(dcl))],
                             "dch_sum": [float(sum(dch))]})
         return
-    if meter_id is None or bin_s is None or pd.isna(bin_s):
+    if meter_id is None or bin_s is None or pd.isna(bin_s) or bin_s < 0:
         for _ in batches:
             pass
         return
@@ -173,8 +174,12 @@ def dispatch_stream(source: DataFrame) -> tuple[DataFrame, DataFrame]:
     bin_start = floor_time(F.col("dtm_ts"))
     deadline = F.timestamp_add("MINUTE", F.lit(30 + ALLOWED_LATENESS_MINUTES), bin_start)
     on_time = ok & (F.col("received_at") <= deadline)
+    # Records that do not count are spread over negative pseudo-bins (ignored by the
+    # state function) so one meter's junk or late records never form a single group.
+    spread = -(F.pmod(F.col("reading_id"), F.lit(NON_COUNTING_SPREAD)) + 1)
     staged = checked.select(
-        "meter_id", "arrival", F.when(on_time, epoch_seconds(bin_start)).alias("bin_s"),
+        "meter_id", "arrival",
+        F.when(on_time, epoch_seconds(bin_start)).otherwise(F.coalesce(spread, F.lit(-1))).alias("bin_s"),
         epoch_seconds(F.col("dtm_ts")).alias("sec"), F.col("reading_id").alias("rid"),
         D.curve("ffr", d).alias("ffr"), D.curve("dcl", d).alias("dcl"),
         D.curve("dch", d).alias("dch"), ok.alias("ok"), on_time.alias("on_time"))

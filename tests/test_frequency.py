@@ -35,3 +35,19 @@ def test_matches_sql_sf001(spark, sf001, name):
                                   "frequency_halfhour_features"])
 def test_matches_sql_odd(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), odd_dir, FREQUENCY_SQL[name])
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd_dir"])
+def test_validation_job_partitions_every_record(spark, request, where):
+    from gridspark.session import fresh_dir
+    from gridspark.sources.tables import read_table
+
+    data_dir = request.getfixturevalue(where)
+    out = fresh_dir(spark, "validate-test")
+    counts = fq.run_validate_frequency(spark, data_dir, out)
+    total = read_table(spark, data_dir, "freq_readings").count()
+    assert counts["valid"] + counts["repeat"] + counts["reject"] == total
+    assert_same(fq.read_validated(spark, out), data_dir, FREQUENCY_SQL["validate_frequency"])
+    rejects = fq.read_rejects(spark, out)
+    assert rejects.count() == counts["reject"]
+    assert {r[0] for r in rejects.select("reason").distinct().collect()} <= {"time", "value"}
