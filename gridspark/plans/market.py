@@ -140,7 +140,8 @@ def revision_order():
 
 # Unit names become column-like keys: characters outside A-Z, a-z, 0-9 and _ are deleted.
 UNIT_NAME_JUNK = r"[^A-Za-z0-9_]"
-MAX_UNITS = 200_000
+# The metered fleet is a few thousand units; the zero-filled default map is a plan literal.
+MAX_UNITS = 20_000
 
 GENERATION_TABLE = T.StructType([
     T.StructField("ngc_bm_unit_id", T.StringType()),
