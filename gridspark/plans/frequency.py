@@ -370,16 +370,6 @@ def lagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.na.drop("any")
 
 
-__all__ = [
-    "adjusted_skew", "check_readings", "valid_readings", "classify_readings",
-    "run_validate_frequency", "validate_frequency", "containment_dispatch",
-    "containment_dispatch_rounded", "moderation_regulation_dispatch", "dispatch_symmetric",
-    "dispatch_mw_per_halfhour", "halfhour_dispatch_mw", "halfhour_frequency_stats",
-    "frequency_features", "frequency_halfhour_features", "efa_counters",
-    "efa_block_frequency_mean", "frequency_percentiles_approx", "lagged_features",
-]
-
-
 # Operational and statutory frequency limits around 50 Hz, Hz.
 OPERATIONAL_LIMIT_HZ, STATUTORY_LIMIT_HZ = 0.2, 0.5
 
@@ -404,3 +394,14 @@ def daily_dispatch_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return mw.groupBy("meter_id", F.to_date("dtm").alias("day")).agg(
         F.count(F.lit(1)).alias("n_halfhours"),
         *[(F.sum(f"disp_{s}_MW") * F.lit(0.5)).alias(f"disp_{s}_MWh") for s in ("ffr", "dcl", "dch")])
+
+
+__all__ = [
+    "adjusted_skew", "check_readings", "valid_readings", "classify_readings",
+    "run_validate_frequency", "validate_frequency", "containment_dispatch",
+    "containment_dispatch_rounded", "moderation_regulation_dispatch", "dispatch_symmetric",
+    "dispatch_mw_per_halfhour", "halfhour_dispatch_mw", "halfhour_frequency_stats",
+    "frequency_features", "frequency_halfhour_features", "efa_counters",
+    "efa_block_frequency_mean", "frequency_percentiles_approx", "lagged_features",
+    "frequency_excursions", "daily_dispatch_energy",
+]
