@@ -130,6 +130,7 @@ def with_datetime_features(df: DataFrame, t: str, holidays: DataFrame) -> DataFr
 
 
 def datetime_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar, holiday and cyclical time features per base row, as the model uses them."""
     rows = base_rows(spark, data_dir).select("id", "t")
     out = with_datetime_features(rows, "t", holiday_dates(spark, data_dir))
     return out.select("id", *DATETIME_COLUMNS)
@@ -177,6 +178,7 @@ def period_flag(t: Column, periods=DX_PERIODS, whole_last_day: bool = False) ->
 
 
 def period_flag_dx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dynamic-service period flags per base row, as written and whole-day."""
     rows = base_rows(spark, data_dir).select("id", "t")
     return rows.select("id", period_flag(F.col("t")).alias("in_dx"),
                        period_flag(F.col("t"), whole_last_day=True).alias("in_dx_whole_day"))
@@ -204,6 +206,7 @@ def sigma_clip(df: DataFrame, col: str, k: float = CLIP_SIGMAS) -> DataFrame:
 
 
 def sigma_clip_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows within four sample deviations of the mean target."""
     base = read_table(spark, data_dir, "base_train").select("id", "battery_output")
     return sigma_clip(base, "battery_output").select("id", "battery_output", "clip_mean", "clip_std")
 
@@ -264,4 +267,5 @@ def profile(df: DataFrame) -> DataFrame:
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile of the training base table."""
     return profile(read_table(spark, data_dir, "base_train"))

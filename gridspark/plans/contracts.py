@@ -43,6 +43,7 @@ def run_unit_tenders(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def unit_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unit's bids over all rounds; accepted and rejected bids written separately."""
     tenders = read_table(spark, data_dir, "tender_reports")
     run_unit_tenders(spark, data_dir, fresh_dir(spark, "unit_tenders"))
     return unit_bids(tenders)
@@ -145,10 +146,12 @@ def contracts_in_force_hourly(contracts: DataFrame) -> DataFrame:
 
 
 def contract_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts in force per date and service (any status), from the ledger."""
     return contracts_in_force_daily(load_ledger(spark, data_dir))
 
 
 def contract_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts in force per hour and service, end instant included."""
     return contracts_in_force_hourly(load_ledger(spark, data_dir))
 
 
@@ -195,4 +198,5 @@ def accepted_volume_daily(contracts: DataFrame, spine_from: dt.date = SPINE_FROM
 
 
 def contract_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted MW in force at 00:00 of every calendar date, 0 where none."""
     return accepted_volume_daily(load_ledger(spark, data_dir))

@@ -83,6 +83,7 @@ def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_low_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population variance per feature and whether it passes the 0.05 threshold."""
     rows = model_rows(spark, data_dir)
     var = _variances(rows, _features(rows))
     return _frame(spark, [{"column_name": c, "variance": v, "kept": v > LOW_VARIANCE}
@@ -115,6 +116,7 @@ def collinear_screen(df: DataFrame) -> list[dict]:
 
 
 def drop_collinear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features kept or dropped by the greedy 0.9 correlation screen."""
     rows = collinear_screen(model_rows(spark, data_dir))
     return _frame(spark, rows, "column_name string, abs_corr_target double, kept boolean")
 
@@ -151,6 +153,7 @@ def _numeric_features(df: DataFrame) -> list[str]:
 
 
 def normalize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scores of the numeric, non-categorical features per model row."""
     rows = model_rows(spark, data_dir)
     cols = _numeric_features(rows)
     long = _long(rows, cols)
@@ -190,6 +193,7 @@ def power_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eigenvalues and explained variance of the standardised numeric features."""
     rows = model_rows(spark, data_dir)
     cols = [c for c, v in _variances(rows, _numeric_features(rows)).items() if v > 0]
     if not cols:
@@ -220,22 +224,27 @@ def _holdout_predictions(spark: SparkSession, data_dir: str, model: str) -> Data
 
 
 def fit_gbt_leafwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf-wise boosting preset fitted on the training side, holdout predictions."""
     return _holdout_predictions(spark, data_dir, "gbt_leafwise")
 
 
 def fit_gbt_depthwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth-wise boosting preset fitted on the training side, holdout predictions."""
     return _holdout_predictions(spark, data_dir, "gbt_depthwise")
 
 
 def fit_bayesian_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bayesian ridge fitted on the training side, predictions for the holdout side."""
     return _holdout_predictions(spark, data_dir, "bayesian_ridge")
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest of 100 trees fitted on the training side, holdout predictions."""
     return _holdout_predictions(spark, data_dir, "random_forest")
 
 
 def fit_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge, lasso, elastic net and Huber fits, holdout predictions per model."""
     _, feats, train, holdout = _split_rows(spark, data_dir)
     kinds = ("ridge", "lasso", "elastic_net", "huber")
     fitted = V.run_parallel([(lambda k=k: M.fit(k, train, feats)) for k in kinds])
@@ -255,6 +264,7 @@ def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted values, residuals, leverage and Cook's distance of least squares."""
     rows = model_rows(spark, data_dir)
     feats = _features(rows)
     fit = ols(rows, feats, TARGET)
@@ -331,16 +341,19 @@ SCORE_SCHEMA = "model string, fold int, part string, n bigint, mae double, mse d
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-fold shuffled cross-validation scores of the five base models."""
     _, feats, train, _ = _split_rows(spark, data_dir)
     return _frame(spark, V.cross_validate(M.BASE_MODELS, train, feats, 6), SCORE_SCHEMA)
 
 
 def cross_validate_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward-chaining validation of the five base models over six time blocks."""
     rows = model_rows(spark, data_dir)
     return _frame(spark, V.forward_validate(M.BASE_MODELS, rows, _features(rows), 6), SCORE_SCHEMA)
 
 
 def compare_models(spark: SparkSession, data_dir: str, keep: int = 7) -> DataFrame:
+    """Nine candidate regressors ranked by 6-fold cross-validated MAE; the best seven."""
     _, feats, train, _ = _split_rows(spark, data_dir)
     scores = _frame(spark, V.cross_validate(M.ALL_MODELS, train, feats, 6), SCORE_SCHEMA)
     means = scores.where("part = 'validation'").groupBy("model").agg(
@@ -351,12 +364,14 @@ def compare_models(spark: SparkSession, data_dir: str, keep: int = 7) -> DataFra
 
 
 def fit_stack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack of the five base models under a boosted meta-model, holdout predictions."""
     _, feats, train, holdout = _split_rows(spark, data_dir)
     stack = V.fit_stack(train, feats)
     return stack.predict(holdout).select(TIME, TARGET, "prediction")
 
 
 def predict_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stacked model fitted on all model rows, scored on the test feature rows."""
     rows = model_rows(spark, data_dir)
     feats = _features(rows)
     stack = V.fit_stack(rows, feats)
@@ -375,6 +390,7 @@ def write_submission(df: DataFrame, path: str) -> str:
 
 
 def submission_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the submission CSV (id, battery_output, ascending id) and returns it."""
     out = submission(predict_test(spark, data_dir))
     path = write_submission(out, f"{fresh_dir(spark, 'submission')}/submission")
     return spark.read.option("header", True).schema("id bigint, battery_output double").csv(path)
@@ -435,6 +451,7 @@ def impute_missing(merged: DataFrame, rounds: int = IMPUTE_ROUNDS) -> DataFrame:
 
 
 def impute_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imputed values of every missing numeric feature cell of the merged table."""
     return impute_missing(mt.merge_sources(spark, data_dir))
 
 
@@ -443,6 +460,7 @@ def impute_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded random search over the leaf-wise booster, scored by cross-validated MAE."""
     from gridspark.ml.search import tune
 
     _, feats, train, _ = _split_rows(spark, data_dir)
@@ -451,6 +469,7 @@ def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boost_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Original tuned booster against 10 rounds of AdaBoost.R2 over it, by cross-validated MAE."""
     from gridspark.ml.search import boost_compare, tune
 
     _, feats, train, _ = _split_rows(spark, data_dir)
