@@ -3,8 +3,9 @@
 The reader never lets Spark bind columns by position across files with different
 headers. Instead:
 
-1. A ``binaryFile`` scan classifies every file: UTF-16 (byte-order mark), UTF-8, or
-   unreadable (neither), and pulls out its header record with a small per-file parse.
+1. A ``binaryFile`` scan classifies every file: UTF-16 (byte-order mark, or the NUL-byte
+   pattern of one saved without a mark), UTF-8, or unreadable (neither), and pulls out
+   its header record with a small per-file parse.
 2. Files are grouped by (encoding, normalised header, line separator); each group is one CSV scan with
    ``multiLine`` on, so quoted headers holding line breaks parse correctly.
 3. Header names are normalised to snake case, known long names are mapped to the
@@ -36,7 +37,10 @@ HEADER_ALIASES = {
     "comments": "comments",
 }
 UTF16 = "UTF-16"
+UTF16LE = "UTF-16LE"
+UTF16BE = "UTF-16BE"
 UTF8 = "UTF-8"
+_PY_CODECS = {UTF16: "utf-16", UTF16LE: "utf-16-le", UTF16BE: "utf-16-be", UTF8: "utf-8-sig"}
 
 
 def normalise_header(name: str) -> str:
@@ -48,7 +52,7 @@ def normalise_header(name: str) -> str:
 def _first_record(content: bytes, encoding: str, sep: str) -> tuple[list[str] | None, str]:
     """The header record and the file's line separator (CRLF or LF)."""
     try:
-        text = content.decode("utf-16" if encoding == UTF16 else "utf-8-sig")
+        text = content.decode(_PY_CODECS[encoding])
     except UnicodeDecodeError:
         return None, ""
     # Only the first record is needed; a header is short, but may hold quoted newlines.
@@ -77,6 +81,11 @@ def _classify(batches):
             raw = bytes(content) if content is not None else b""
             if raw[:2] in (b"\xff\xfe", b"\xfe\xff"):
                 enc, sep = UTF16, "\t"
+            elif len(raw) > 1 and raw[1] == 0 and raw[0] != 0:
+                # UTF-16 saved without a byte-order mark: ASCII text has NUL high bytes.
+                enc, sep = UTF16LE, "\t"
+            elif len(raw) > 1 and raw[0] == 0 and raw[1] != 0:
+                enc, sep = UTF16BE, "\t"
             else:
                 enc, sep = UTF8, ","
             header, line_sep = _first_record(raw, enc, sep)
@@ -95,7 +104,7 @@ def classify_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> Dat
 
 def _read_group(spark: SparkSession, paths: list[str], encoding: str, header: str,
                 line_sep: str) -> DataFrame:
-    sep = "\t" if encoding == UTF16 else ","
+    sep = "," if encoding == UTF8 else "\t"
     raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
            .option("encoding", encoding).option("sep", sep).option("lineSep", line_sep)
            .csv(paths))

@@ -240,3 +240,23 @@ def test_blocked_row_frames_and_interpolation_equal_plain(spark):
         return sorted(((r["k"], r["i"], None if r["v"] is None else round(r["v"], 9)) for r in rs), key=repr)
 
     assert norm(plain_i) == norm(blocked_i)
+
+
+def test_tender_folder_without_byte_order_mark(spark, tmp_path):
+    from gridspark.sources.tender_files import read_tender_folder
+
+    # Made-up report files: UTF-8 with BOM and CRLF, UTF-16LE without a BOM, and junk bytes.
+    header = ["Tender Ref", "Status", "Company Name", "Tendered Unit \n(BMU/Unit ID)", "Start Date"]
+    plain_header = ["Tender Ref", "Status", "Company Name", "Tendered Unit", "Start Date"]
+    rows = [["301.1", "Accepted", "Acme", "E_A-1", "01/08/2021"], ["301.2", "Rejected", "Acme", "E_A-2", "44470"]]
+    (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbf" + "\r\n".join(
+        ",".join(f'"{c}"' for c in r) for r in [header] + rows[:1]).encode() + b"\r\n")
+    (tmp_path / "b.csv").write_bytes("\n".join("\t".join(r) for r in [plain_header] + rows[1:]).encode("utf-16-le")
+                                     + "\n".encode("utf-16-le"))
+    (tmp_path / "c.csv").write_bytes(b"\x80\x81\x82 junk \xff")
+    bids, rejects = read_tender_folder(spark, str(tmp_path))
+    got = sorted((r["tender_ref"], r["status"], r["tendered_unit"], r["start_date"], r["source_file"])
+                 for r in bids.collect())
+    assert got == [("301.1", "Accepted", "E_A-1", "01/08/2021", "a.csv"),
+                   ("301.2", "Rejected", "E_A-2", "44470", "b.csv")]
+    assert [r["path"].rsplit("/", 1)[-1] for r in rejects.collect()] == ["c.csv"]
