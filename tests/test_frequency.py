@@ -50,3 +50,13 @@ def test_validation_job_partitions_every_record(spark, request, where):
     rejects = fq.read_rejects(spark, out)
     assert rejects.count() == counts["reject"]
     assert {r[0] for r in rejects.select("reason").distinct().collect()} <= {"time", "value"}
+
+
+def test_lagged_features_with_full_frames(spark):
+    # Only the larger tables hold meters with more than 48 half-hours, so frames fill.
+    import os
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    df = fq.lagged_features(spark, data_dir)
+    assert df.count() > 0
+    assert_same(df, data_dir, FREQUENCY_SQL["lagged_features"])
