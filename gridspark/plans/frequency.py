@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from gridspark.functions import dispatch as D
 from gridspark.functions.parsing import decimal_text, iso_second
 from gridspark.functions.stats import STATS, adjusted_skew, bin_stats
-from gridspark.operators.blocked import row_frame_features_blocked
-from gridspark.operators.timeseries import bin_index, densify, floor_time
+from gridspark.operators.timeseries import bin_index, densify, floor_time, row_frame_features
 from gridspark.session import fresh_dir
 from gridspark.sources.tables import read_table
 
@@ -367,9 +366,9 @@ MW_COLUMNS = ("disp_ffr_MW", "disp_dcl_MW", "disp_dch_MW")
 def lagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-based lag, rolling and difference features over each meter's MW series."""
     series = halfhour_dispatch_mw(spark, data_dir).select("meter_id", "dtm", *MW_COLUMNS)
-    # Row positions per meter by month-long pieces; frames run per position block.
-    month = F.year("dtm") * 100 + F.month("dtm")
-    out = row_frame_features_blocked(series, ["meter_id"], "dtm", MW_COLUMNS, LAG_SPEC, month)
+    # One window per meter over its half-hours (48 a day): the blocked variant would
+    # re-run the per-second reduction for each of its branches.
+    out = row_frame_features(series, ["meter_id"], ["dtm"], MW_COLUMNS, LAG_SPEC)
     return out.na.drop("any")
 
 

@@ -115,7 +115,9 @@ def _featured(spark: SparkSession, data_dir: str, merged: DataFrame | None = Non
     # Lag inputs on the full timeline: a half-hour without readings dispatched nothing.
     # Zero-filled copies feed the frames; the inputs themselves keep their NULLs.
     zero = {f"_z_{c}": F.coalesce(F.col(c), F.lit(0.0)) for c in LAG_INPUTS}
-    staged = feats.withColumns(zero)
+    # The blocked frames read their input in several branches; a reliable checkpoint
+    # keeps the merge and feature plan from running once per branch.
+    staged = feats.withColumns(zero).checkpoint()
     month = F.year(TIME) * 100 + F.month(TIME)
     lagged = row_frame_features_blocked(staged, [], TIME, list(zero), MODEL_LAG_SPEC, month)
     renamed = {f"_z_{c}{suffix}": f"{c}{suffix}" for c in LAG_INPUTS for suffix, _, _ in MODEL_LAG_SPEC}
