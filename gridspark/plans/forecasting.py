@@ -475,3 +475,37 @@ def boost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     _, feats, train, _ = _split_rows(spark, data_dir)
     chosen = next(r for r in tune(train, feats) if r["chosen"])["_params"]
     return _frame(spark, boost_compare(train, feats, chosen), "variant string, mae double, chosen boolean")
+
+
+# ---------------------------------------------------------------------------
+# Feature transforms for model inputs
+# ---------------------------------------------------------------------------
+
+def one_hot_categoricals(rows: DataFrame, cols=CATEGORICAL) -> DataFrame:
+    """Adds ``{col}_onehot`` vectors: one slot per category, ordered by descending
+    frequency then value (the index of :func:`encode_categoricals`), none dropped."""
+    from pyspark.ml.feature import OneHotEncoder
+
+    indexed = rows
+    for c in cols:
+        counts = rows.groupBy(F.col(c).cast("bigint").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+        w = Window.orderBy(F.desc("_n"), F.asc("_v"))
+        # One row per distinct value of a calendar or counter column: broadcast.
+        index = counts.select("_v", (F.row_number().over(w) - 1).cast("double").alias(f"{c}_index"))
+        indexed = indexed.join(F.broadcast(index), F.col(c).cast("bigint") == F.col("_v"), "left").drop("_v")
+    enc = OneHotEncoder(inputCols=[f"{c}_index" for c in cols], outputCols=[f"{c}_onehot" for c in cols],
+                        dropLast=False, handleInvalid="error")
+    return enc.fit(indexed).transform(indexed).drop(*[f"{c}_index" for c in cols])
+
+
+def pca_project(rows: DataFrame, k: int) -> DataFrame:
+    """Adds ``pca``: the first ``k`` principal components of the standardised numeric
+    features (Spark ML ``StandardScaler`` then ``PCA``)."""
+    from pyspark.ml.feature import PCA, StandardScaler
+
+    cols = [c for c, v in _variances(rows, _numeric_features(rows)).items() if v > 0]
+    vec = M.assemble(rows.select("*", *[F.col(c).cast("double").alias(f"_d_{c}") for c in cols]),
+                     [f"_d_{c}" for c in cols])
+    scaled = StandardScaler(inputCol="features", outputCol="_z", withMean=True, withStd=True).fit(vec).transform(vec)
+    model = PCA(k=min(k, len(cols)), inputCol="_z", outputCol="pca").fit(scaled)
+    return model.transform(scaled).drop("features", "_z", *[f"_d_{c}" for c in cols])

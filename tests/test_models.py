@@ -109,3 +109,20 @@ def test_leafwise_preset_beats_mean_on_planted_signal(spark):
     mean = train.agg(F.avg(TARGET)).first()[0]
     base = hold.agg(F.avg(F.abs(F.col(TARGET) - F.lit(mean)))).first()[0]
     assert np.isfinite(mae) and mae < base
+
+
+def test_one_hot_follows_frequency_rank(spark):
+    from gridspark.plans.forecasting import one_hot_categoricals
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate([3, 3, 3, 1, 1, 2])], "i int, hour int")
+    out = {r["i"]: r["hour_onehot"].toArray().tolist() for r in one_hot_categoricals(df, ("hour",)).collect()}
+    assert out[0] == [1.0, 0.0, 0.0] and out[3] == [0.0, 1.0, 0.0] and out[5] == [0.0, 0.0, 1.0]
+
+
+def test_pca_projection_variance_order(spark):
+    from gridspark.plans.forecasting import pca_project
+
+    df = _frame(spark, 300, seed=13)
+    comps = np.array([r["pca"].toArray() for r in pca_project(df, 2).select("pca").collect()])
+    var = comps.var(axis=0)
+    assert comps.shape == (300, 2) and var[0] >= var[1] > 0
