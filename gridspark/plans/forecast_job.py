@@ -95,5 +95,6 @@ def _write_training(spark: SparkSession, data_dir: str, train_dir: str, merged:
 
 
 def forecast_battery_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the whole job into a fresh folder and returns the submission (id, battery_output)."""
     path = run_forecast(spark, data_dir, fresh_dir(spark, "forecast"))
     return spark.read.option("header", True).schema("id bigint, battery_output double").csv(path)
