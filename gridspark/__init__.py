@@ -15,4 +15,12 @@ Layers:
 * ``ml``        - Spark ML estimators and evaluation for the battery-output model.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run inside Python workers (Arrow-batched helpers, stream state) are
+# shipped by value, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
