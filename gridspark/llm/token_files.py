@@ -12,6 +12,8 @@ themselves; documents without an id come first. An empty table gives an empty da
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,36 +37,48 @@ class WordEncoder:
     """Encodes texts word by word with a ``tokenizers`` file, remembering words already seen.
 
     For tokenizers that drop white space and ignore case, where a text's ids are those of its
-    words in turn. Texts that spell out a special token are encoded as they are.
+    words in turn; a comma or stop after a letter is a word of its own. Other tokenizers, and
+    texts that spell out a special token, encode each text as a whole.
     """
 
+    ENDING = re.compile(rb"([.,])(?=\s|$)(?<=[a-z].)")
+
     def __init__(self, path: str, most_words: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
-        sample = "One Two"
-        whole, parts = self._ids(sample), [i for w in sample.lower().split() for i in self._ids(w)]
-        self.by_word = whole == parts
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.most_words = most_words
         self.known: dict[bytes, bytes] = {}
+        sample = "Some words, \n and others. One,two ...end."
+        self.plain = [t.id for t in self.tokenizer.model.tokenize("some")] == self._ids("some")
+        self.whole = self._by_word(sample.encode().lower()).tolist() != self._ids(sample)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _new(self, words: list[bytes]) -> None:
+        """Encode unseen words; those of ASCII letters need no normalising or splitting."""
+        tokenize = self.tokenizer.model.tokenize
+        letters = [w for w in words if w.isalpha()] if self.plain else []
+        for word in letters:
+            self.known[word] = array("I", [t.id for t in tokenize(word.decode())]).tobytes()
+        others = [w for w in words if not w.isalpha()] if self.plain else words
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        self.known.update(zip(others, (array("I", e.ids).tobytes() for e in found)))
+
+    def _by_word(self, folded: bytes) -> np.ndarray:
+        words = self.ENDING.sub(rb" \1", folded).split()
+        if len(self.known) > self.most_words:
+            self.known.clear()
+        if new := set(words).difference(self.known):
+            self._new(list(new))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.uint32)
+
     def encode(self, text: str) -> np.ndarray:
         """All ids of a text."""
         folded = text.encode().lower()  # A-Z only
-        if not self.by_word or any(token in folded for token in self.special):
+        if self.whole or any(token in folded for token in self.special):
             return np.array(self._ids(text), dtype=np.uint32)
-        words = folded.split()
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > self.most_words:
-                known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update(zip(new, (np.array(e.ids, dtype=np.uint32).tobytes() for e in found)))
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.uint32)
+        return self._by_word(folded)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end: int = END) -> None:
