@@ -2,8 +2,8 @@
 
 Benchmark items are cut into passages, weighted by TF-IDF with document frequencies counted
 over the whole corpus, and a randomised SVD of the passages gives a latent space. Every
-document is read in overlapping windows; a window whose cosine with a passage is high enough
-is a candidate. A candidate counts when the longest common subsequence of words covers most of
+document is read in overlapping windows; a window that has a high enough cosine with a passage
+and holds enough of its weight is a candidate. A candidate counts when the longest common subsequence of words covers most of
 the item and of its ending, the answer, so reworded copies are caught and shared phrases aren't.
 
 Words are runs of letters and digits, A-Z lower-cased. Null and empty texts contain nothing;
@@ -28,6 +28,7 @@ STEP = 16  # words; a window has two steps
 PIECE = 1 << 15  # words of a document searched at a time
 PASSAGE = 48  # most words of a benchmark passage
 LEAST_COSINE = 0.45
+LEAST_HELD = 0.4  # of the passage's length in latent space; half of the longest passage fits a window
 LEAST_SHARED = 0.7  # of the item's words, in order
 LEAST_ANSWER = 0.6  # of the item's last words, in order
 MATCHES = "doc_id long, item_id long, similarity double, shared double, answer_shared double"
@@ -96,6 +97,7 @@ class BenchmarkIndex:
     vocabulary: np.ndarray  # sorted word hashes
     latent: np.ndarray  # a weighted latent vector per word, and zeros for all others
     passages: np.ndarray  # unit latent vectors
+    lengths: np.ndarray  # of the passages before they were made unit vectors
     item_of: np.ndarray  # the item of each passage
     items: list[tuple[int, np.ndarray]]  # id and words
 
@@ -106,9 +108,10 @@ class BenchmarkIndex:
             steps = np.add.reduceat(self.latent[piece], np.arange(0, len(piece), STEP), axis=0)
             windows = steps[:-1] + steps[1:] if len(steps) > 1 else steps
             lengths = np.sqrt((windows ** 2).sum(axis=1))
-            cosine = windows @ self.passages.T
-            for window, passage in np.argwhere(cosine >= LEAST_COSINE * np.maximum(lengths, 1e-6)[:, None]).tolist():
-                yield start + window * STEP, int(self.item_of[passage]), float(cosine[window, passage] / lengths[window])
+            along = windows @ self.passages.T
+            enough = np.maximum(LEAST_COSINE * lengths[:, None], LEAST_HELD * self.lengths)
+            for window, passage in np.argwhere(along >= enough).tolist():
+                yield start + window * STEP, int(self.item_of[passage]), float(along[window, passage] / lengths[window])
 
 
 def common_subsequence(a: list, b: list) -> int:
@@ -141,13 +144,14 @@ def build_index(items: DataFrame, docs: DataFrame, rank: int = 128) -> Benchmark
             cut.append((at.tolist(), (times * weight[at]).tolist()))
             item_of.append(item)
     if not cut:
-        return BenchmarkIndex(vocabulary, np.zeros((1, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0, int), [])
+        return BenchmarkIndex(vocabulary, np.zeros((1, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), np.zeros(0, int), [])
     passages = items.sparkSession.createDataFrame(cut, "words array<long>, weights array<double>")
     directions = latent_directions(passages, len(vocabulary), rank)
     found = np.array([np.array(w) @ directions[at] for at, w in cut])
-    found /= np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+    lengths = np.maximum(np.linalg.norm(found, axis=1), 1e-6)
+    found /= lengths[:, None]
     latent = np.vstack([directions * weight[:, None], np.zeros((1, directions.shape[1]))])
-    return BenchmarkIndex(vocabulary, latent.astype(np.float32), found.astype(np.float32), np.array(item_of), texts)
+    return BenchmarkIndex(vocabulary, latent.astype(np.float32), found.astype(np.float32), lengths.astype(np.float32), np.array(item_of), texts)
 
 
 def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
