@@ -71,7 +71,7 @@ class Lexicon:
 
     weights: dict[str, float] = field(default_factory=dict)
     slope: float = 1.0
-    offset: float = -math.inf
+    offset: float = 0.0
 
     def automaton(self) -> ahocorasick.Automaton | None:
         if not self.weights:
@@ -83,6 +83,8 @@ class Lexicon:
         return found
 
     def chance(self, raw: float) -> float:
+        if not self.weights:
+            return 0.0
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.slope * raw + self.offset))))
 
 
