@@ -107,7 +107,8 @@ def decimal_text(text: Column, scale: int = 9) -> Column:
 def number_text(text: Column) -> Column:
     """Trimmed number text as DOUBLE; '-', empty and junk give NULL, non-finite too."""
     t = F.trim(text)
-    return F.when(t.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$") & (F.abs(value) < float("inf")), value)
 
 
 def ntz_literal(value: dt.datetime | dt.date) -> Column:

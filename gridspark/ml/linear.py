@@ -65,16 +65,15 @@ def _combine_factors(width: int):
 def tsqr(df: DataFrame, features: Sequence[str], target: str) -> np.ndarray:
     """Upper-triangular R of ``[1, X, y]`` over all rows of ``df``.
 
-    Partition factors are combined in a second executor-side round over at most
-    :data:`MAX_FACTORS_TO_DRIVER` coalesced partitions, so the driver receives a bounded
+    Every partition is factored where it lies. The small factors are then dealt to at most
+    :data:`MAX_FACTORS_TO_DRIVER` partitions and combined there, so the driver receives a bounded
     number of (p + 2)-square factors however many partitions the data has.
     """
     schema = T.StructType([T.StructField("row", T.IntegerType()),
                            T.StructField("vals", T.ArrayType(T.DoubleType()))])
     width = len(features) + 2
     factors = df.select(*features, target).mapInPandas(_r_factors(features, target), schema)
-    # Coalescing never adds partitions, so small inputs pass through unchanged in count.
-    factors = factors.coalesce(MAX_FACTORS_TO_DRIVER).mapInPandas(_combine_factors(width), schema)
+    factors = factors.repartition(MAX_FACTORS_TO_DRIVER).mapInPandas(_combine_factors(width), schema)
     parts = factors.collect()
     if not parts:
         return np.zeros((width, width))

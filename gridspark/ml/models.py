@@ -49,10 +49,8 @@ ALL_MODELS = BASE_MODELS + ("ridge", "lasso", "elastic_net", "huber")
 
 
 def _depth_for_leaves(leaves: int) -> int:
-    depth = 1
-    while 2 ** depth < leaves:
-        depth += 1
-    return depth
+    """The greatest depth whose full tree has at most ``leaves`` leaves."""
+    return max(1, leaves.bit_length() - 1)
 
 
 def gbt_leafwise(n_trees: int | None = None, weight_col: str | None = None,

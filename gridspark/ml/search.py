@@ -140,6 +140,6 @@ def boost_compare(train: DataFrame, features: Sequence[str], params: dict) -> li
     orig = V.run_parallel([(lambda f=f: _fold_mae(folded, features, params, f)) for f in range(1, CV_FOLDS + 1)])
     boost = V.run_parallel([(lambda f=f: boosted_fold(f)) for f in range(1, CV_FOLDS + 1)])
     o, b = _mean(orig), _mean(boost)
-    boosted_wins = o is None or (b is not None and b < o)
+    boosted_wins = b is not None and (o is None or b < o)
     return [{"variant": "original", "mae": o, "chosen": not boosted_wins},
             {"variant": "boosted", "mae": b, "chosen": boosted_wins}]

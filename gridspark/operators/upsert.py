@@ -1,7 +1,7 @@
 """Keyed upserts into a partitioned Parquet table, latest version wins.
 
 Without a transactional table format, an upsert rewrites only the partitions a batch
-touches: existing rows of those partitions are read (static partition pruning), unioned
+touches: existing rows of those partitions are read (the null partition included), unioned
 with the batch, reduced to one winner per key, materialised with ``checkpoint()`` to cut
 the plan's dependency on the files about to be replaced, and written back with dynamic
 partition overwrite. Applying a batch twice leaves the table unchanged, so a batch that
@@ -16,10 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest number of partitions one batch may touch; partition values are collected to
-# prune the read, so they must stay a short list.
-MAX_PARTITIONS_PER_BATCH = 100_000
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the greatest by ``order`` (all descending sort expressions)."""
@@ -37,18 +33,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def upsert_partitions(spark: SparkSession, target: str, batch: DataFrame, schema: T.StructType,
                       keys: Sequence[str], order: Sequence[Column], partition_col: str) -> int:
     """Merge ``batch`` into the table at ``target``; returns the partitions rewritten."""
-    parts = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not parts:
+    touched = batch.select(F.col(partition_col).alias("_touched")).distinct()
+    n_touched = touched.count()
+    if not n_touched:
         return 0
-    if len(parts) > MAX_PARTITIONS_PER_BATCH:
-        raise ValueError(f"batch touches {len(parts)} partitions; split it into smaller batches")
     batch = batch.select(*[f.name for f in schema.fields])
     combined = batch
     if path_exists(spark, target):
-        existing = spark.read.schema(schema).parquet(target).where(F.col(partition_col).isin(parts))
+        existing = spark.read.schema(schema).parquet(target).join(
+            touched, F.col(partition_col).eqNullSafe(F.col("_touched")), "left_semi")
         combined = existing.unionByName(batch)
     merged = latest_per_key(combined, keys, order).checkpoint(eager=True)
     (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target))
-    return len(parts)
+    return n_touched

@@ -306,18 +306,19 @@ def feature_effects(spark: SparkSession, data_dir: str) -> DataFrame:
         grid = train.agg(F.percentile(F.col(c).cast("double"), qs).alias("g")).first()["g"]
         if grid is None:
             continue
-        rep = train.withColumn("_g", F.explode(F.array(*[F.lit(float(g)) for g in grid])))
-        rep = rep.withColumn(c, F.col("_g"))
+        rep = train.withColumn("_g", F.explode(F.array(*[
+            F.struct(F.lit(i).alias("at"), F.lit(float(g)).alias("value")) for i, g in enumerate(grid)])))
+        rep = rep.withColumn(c, F.col("_g.value"))
         dep = fitted.predict(rep).groupBy("_g").agg(F.avg("prediction").alias("value"))
         out = out.unionByName(dep.select(F.lit("dependence").alias("kind"), F.lit(c).alias("column_name"),
-                                         F.col("_g").alias("grid_value"), "value"))
+                                         F.col("_g.value").alias("grid_value"), "value"))
     return out
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf-wise model on nested seeded samples of the training side."""
     _, feats, train, holdout = _split_rows(spark, data_dir)
-    sample_u = V.unit_hash(F.col(TIME), V.SEED + 1)
+    sample_u = V.unit_hash(F.concat(F.lit("sample "), F.col(TIME).cast("string")), V.SEED)
     train = train.withColumn("_u", sample_u).cache()
 
     def one(frac):
@@ -385,7 +386,7 @@ def submission(predictions: DataFrame) -> DataFrame:
 
 def write_submission(df: DataFrame, path: str) -> str:
     """A headed CSV of id and battery_output in ascending id order."""
-    df.orderBy("id").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.repartition(1).sortWithinPartitions("id").write.mode("overwrite").option("header", True).csv(path)
     return path
 
 

@@ -140,8 +140,6 @@ def revision_order():
 
 # Unit names become column-like keys: characters outside A-Z, a-z, 0-9 and _ are deleted.
 UNIT_NAME_JUNK = r"[^A-Za-z0-9_]"
-# The metered fleet is a few thousand units; the zero-filled default map is a plan literal.
-MAX_UNITS = 20_000
 
 GENERATION_TABLE = T.StructType([
     T.StructField("ngc_bm_unit_id", T.StringType()),
@@ -180,16 +178,13 @@ def unit_quantity_map(latest: DataFrame) -> DataFrame:
         .where("n > 1").limit(5).collect()
     if clashes:
         raise ValueError(f"unit ids collide after cleaning: {[r['unit'] for r in clashes]}")
-    units = sorted(r[0] for r in named.select("unit").distinct().collect())
-    if len(units) > MAX_UNITS:
-        raise ValueError(f"{len(units)} units exceed the map width limit {MAX_UNITS}")
-    zeros = F.map_from_arrays(F.array(*[F.lit(u) for u in units]),
-                              F.array(*[F.lit(0.0) for _ in units]))
+    units = F.sort_array(F.collect_set("unit"))
+    zeros = named.agg(F.map_from_arrays(units, F.transform(units, lambda _: F.lit(0.0))).alias("_zeros"))
     per_period = named.groupBy("local_datetime").agg(
         F.map_from_entries(F.collect_list(
             F.struct("unit", F.coalesce("quantity", F.lit(0.0)).alias("q")))).alias("_m"))
-    filled = F.map_zip_with(zeros, F.col("_m"), lambda k, z, q: F.coalesce(q, z))
-    return per_period.select("local_datetime", filled.alias("unit_quantity"))
+    filled = F.map_zip_with("_zeros", "_m", lambda k, z, q: F.coalesce(q, z))
+    return per_period.join(F.broadcast(zeros)).select("local_datetime", filled.alias("unit_quantity"))
 
 
 def prepare_generation(spark: SparkSession, data_dir: str) -> DataFrame:

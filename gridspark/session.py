@@ -52,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             # The context keeps a uuid subfolder of the folder it was given.
             root = os.path.dirname(current.rstrip("/"))
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="gridspark-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

@@ -30,11 +30,41 @@ from pyspark.sql import types as T
 
 from gridspark.sources.tables import TENDER_REPORTS
 
-# Long report headers whose snake-case form differs from the table's column name.
+# Published report headers in snake case, where they differ from the table's column name.
 HEADER_ALIASES = {
     "tendered_unit_bmu_unit_id": "tendered_unit",
-    "bmus_only": "bmus_only",
-    "comments": "comments",
+    "to_connection_dno_connection": "connection_type",
+    "tendered_period_dd_mm_yy_dd_mm_yy": "tendered_period",
+    "applicable_ffr_capability_data_table": "capability_table",
+    "tendered_frames_per_service_day_from_mon_fri": "from_weekday",
+    "tendered_frames_per_service_day_to_mon_fri": "to_weekday",
+    "tendered_frames_per_service_day_duration_mon_fri": "duration_weekday",
+    "tendered_frames_per_service_day_from_saturday": "from_saturday",
+    "tendered_frames_per_service_day_to_saturday": "to_saturday",
+    "tendered_frames_per_service_day_duration_saturday": "duration_saturday",
+    "tendered_frames_per_service_day_from_sunday_bank_holidays": "from_sunday",
+    "tendered_frames_per_service_day_to_sunday_bank_holidays": "to_sunday",
+    "tendered_frames_per_service_day_duration_sunday_bank_hol": "duration_sunday",
+    "tendered_prices_availability_fee_h": "availability_fee",
+    "tendered_prices_nomination_fee_h": "nomination_fee",
+    "tendered_prices_window_initiation_fee_window": "window_fee",
+    "maximum_part_load_point_mw": "max_part_load_mw",
+    "minimum_part_load_point_mw": "min_part_load_mw",
+    "minimum_mel_mw": "min_mel_mw",
+    "maximum_sel_mw": "max_sel_mw",
+    "primary_response_max_0_2hz_mw": "primary_response_0_2hz_mw",
+    "primary_response_max_0_5hz_mw": "primary_response_0_5hz_mw",
+    "primary_response_max_0_8hz_mw": "primary_response_0_8hz_mw",
+    "secondary_response_max_0_2_0_2hz_mw": "secondary_response_0_2hz_mw",
+    "secondary_response_max_0_5_0_5hz_mw": "secondary_response_0_5hz_mw",
+    "high_frequency_response_max_0_2hz_mw": "high_response_0_2hz_mw",
+    "high_frequency_response_max_0_5hz_mw": "high_response_0_5hz_mw",
+    "are_you_adding_volume_as_per_detail_change_provision": "adding_volume",
+    "please_state_the_accepted_tender_that_you_are_stacking_onto": "stacking_onto",
+    "please_state_if_this_is_an_all_or_nothing_bid": "all_or_nothing",
+    "please_indicate_if_this_is_a_mutually_exclusive_tender": "mutually_exclusive",
+    "automatic_response_energy_deliverable_by_10s_mw": "response_10s",
+    "automatic_response_energy_deliverable_by_30s_mw": "response_30s",
 }
 UTF16 = "UTF-16"
 UTF16LE = "UTF-16LE"
@@ -55,14 +85,13 @@ def _first_record(content: bytes, encoding: str, sep: str) -> tuple[list[str] |
         text = content.decode(_PY_CODECS[encoding])
     except UnicodeDecodeError:
         return None, ""
-    # Only the first record is needed; a header is short, but may hold quoted newlines.
-    head = text[:65536]
-    line_sep = "\r\n" if "\r\n" in head else "\n"
-    reader = csv.reader(io.StringIO(head, newline=""), delimiter=sep)
+    # The header may hold quoted line breaks, so the separator is what ends its record.
+    lines = io.StringIO(text, newline="")
     try:
-        return next(reader), line_sep
+        header = next(csv.reader(iter(lines.readline, ""), delimiter=sep))
     except (StopIteration, csv.Error):
-        return None, line_sep
+        return None, "\n"
+    return header, "\r\n" if text[:lines.tell()].endswith("\r\n") else "\n"
 
 
 _CLASS_SCHEMA = T.StructType([
@@ -113,16 +142,15 @@ def _read_group(spark: SparkSession, paths: list[str], encoding: str, header: st
     types = {f.name: f.dataType for f in TENDER_REPORTS.fields}
     cols = []
     for n in names:
-        t = types.get(n)
-        if t is None:
-            continue
+        t = types.get(n, T.StringType())
         c = F.col(f"`{n}`")
         cols.append((F.trim(c).try_cast(t) if not isinstance(t, T.StringType) else c).alias(n))
     return renamed.select(*cols, F.url_decode(F.col("_file")).alias("source_file_read"))
 
 
 def read_tender_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(bids, rejects). Bids carry every declared column (NULL where a file lacks it)."""
+    """(bids, rejects). Bids carry every declared column (NULL where a file lacks it), then
+    columns of the files that the table doesn't declare, as text."""
     classes = classify_files(spark, folder).collect()
     rejects = [(r["path"], r["reason"]) for r in classes if r["reason"]]
     groups: dict[tuple[str, str, str], list[str]] = {}
@@ -138,7 +166,8 @@ def read_tender_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
         for n in names:
             if n not in bids.columns:
                 bids = bids.withColumn(n, F.lit(None).cast(TENDER_REPORTS[n].dataType))
-        bids = bids.select(*names, F.col("source_file_read").alias("source_file"))
+        others = [c for c in bids.columns if c not in names and c != "source_file_read"]
+        bids = bids.select(*names, F.col("source_file_read").alias("source_file"), *others)
     else:
         bids = spark.createDataFrame([], TENDER_REPORTS)
     rejected = spark.createDataFrame(rejects, "path string, reason string")
