@@ -83,7 +83,7 @@ class UrlModel:
     rarely share a weight with one that was.
     """
 
-    def __init__(self, labelled: DataFrame, features: int = 1 << 19, penalty: float = 0.0005):
+    def __init__(self, labelled: DataFrame, features: int = 1 << 19, penalty: float = 0.00002):
         self.hashing = HashingTF(numFeatures=features, binary=True, inputCol="url_grams", outputCol="url_features")
         self.model = None
         if not labelled.isEmpty():
