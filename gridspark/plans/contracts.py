@@ -15,11 +15,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridspark.functions import dispatch as D
 from gridspark.functions.parsing import day_first_or_serial_date
 from gridspark.operators.timeseries import epoch_seconds
 from gridspark.session import fresh_dir
 from gridspark.sources.csv_files import split_sink
+from gridspark.plans.frequency import system_feed
 from gridspark.sources.tables import RESPONSE_COLUMNS, read_table
+from gridspark.sources.tender_files import read_tender_folder
 
 SERVICES = ("FFR", "DCL", "DCH", "DML", "DMH", "DRL", "DRH")
 # The unit followed across tender rounds.
@@ -84,6 +87,83 @@ def contract_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def report_ledger(spark: SparkSession, folder: str, awards: DataFrame, out_dir: str) -> DataFrame:
+    """The ledger built from a folder of published tender reports and the awards.
+
+    Writes under ``out_dir``: ``reports`` (all reports stacked, with every column of every
+    file), ``unreadable`` (path and reason of files that cannot be read) and ``ledger``.
+    """
+    bids, unreadable = read_tender_folder(spark, folder)
+    bids.write.parquet(f"{out_dir}/reports")
+    unreadable.write.parquet(f"{out_dir}/unreadable")
+    ledger(spark.read.parquet(f"{out_dir}/reports"), awards).write.parquet(f"{out_dir}/ledger")
+    return spark.read.parquet(f"{out_dir}/ledger")
+
+
+# ---------------------------------------------------------------------------
+# Awards: delivered energy and revenue
+# ---------------------------------------------------------------------------
+
+MARKET_ZONE = "Europe/London"
+LOW_SERVICES = ("DCL", "DML", "DRL")
+HIGH_SERVICES = {"DCH": "dcl", "DMH": "dml", "DRH": "drl"}
+
+
+def energy_under_awards(awards: DataFrame, readings: DataFrame) -> DataFrame:
+    """MWh each award had to deliver (positive) or absorb (negative) given the frequency.
+
+    Awards share few delivery blocks, so the response is summed once per distinct block and
+    service, through an equality join on the hour, and then scaled by each award's volume.
+    """
+    utc = lambda c: F.convert_timezone(F.lit(MARKET_ZONE), F.lit("UTC"), F.col(c))
+    once = awards.dropDuplicates(["award_id"]).select(
+        "award_id", "unit_name", "service", "cleared_volume",
+        utc("delivery_start").alias("_start"), utc("delivery_end").alias("_end"))
+    hour = lambda c: F.floor(epoch_seconds(F.col(c)) / 3600)
+    blocks = once.where("_start < _end").select("_start", "_end").distinct().withColumn(
+        "_hour", F.explode(F.sequence(hour("_start"), hour("_end"))))
+    d = D.deviation(F.col("f_exact"))
+    percent = {s: D.curve(s.lower(), d) for s in LOW_SERVICES} | \
+        {s: D.mirrored_high(low, d) for s, low in HIGH_SERVICES.items()}
+    seconds = readings.select("dtm", hour("dtm").alias("_hour"), *[p.alias(s) for s, p in percent.items()])
+    response = seconds.join(blocks, "_hour").where("dtm >= _start AND dtm < _end").groupBy("_start", "_end").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(s).alias(s) for s in percent])
+    total = F.coalesce(*[F.when(F.col("service") == s, F.coalesce(F.col(s), F.lit(0.0))) for s in percent])
+    return once.join(response, ["_start", "_end"], "left").select(
+        "award_id", "unit_name", "service", F.coalesce("_n", F.lit(0)).alias("seconds_read"),
+        (total / 100 * F.col("cleared_volume") / 3600).alias("response_mwh"))
+
+
+def award_response_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy each battery owed under each dynamic-service award, from the system frequency."""
+    return energy_under_awards(read_table(spark, data_dir, "dc_awards"), system_feed(spark, data_dir))
+
+
+OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+
+
+def revenue_by_company(awards: DataFrame) -> DataFrame:
+    """Awards, MW hours, revenue and revenue share per month, service and company.
+
+    Names that differ in case or outer white space are one company. An award without a
+    volume counts as an award and earns nothing.
+    """
+    hours = (epoch_seconds(F.col("delivery_end")) - epoch_seconds(F.col("delivery_start"))) / 3600
+    mw_hours = F.coalesce(F.col("cleared_volume") * hours, F.lit(0.0))
+    totals = awards.dropDuplicates(["award_id"]).groupBy(
+        F.to_date(F.date_trunc("month", "delivery_start")).alias("month"), "service",
+        F.lower(F.regexp_replace("company", OUTER_SPACE, "")).alias("company"),
+    ).agg(F.count(F.lit(1)).alias("awards"), F.sum(mw_hours).alias("mw_hours"),
+          F.sum(mw_hours * F.coalesce("clearing_price", F.lit(0.0))).alias("revenue_gbp"))
+    market = F.sum("revenue_gbp").over(Window.partitionBy("month", "service"))
+    return totals.withColumn("revenue_share", F.try_divide(F.col("revenue_gbp"), market))
+
+
+def company_award_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who earns from the dynamic services, per month and service."""
+    return revenue_by_company(read_table(spark, data_dir, "dc_awards"))
+
+
 # ---------------------------------------------------------------------------
 # Sweep-line tabulation
 # ---------------------------------------------------------------------------

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from gridspark.ml import models as M
 from gridspark.ml import validation as V
-from gridspark.ml.linear import _centered_gram, leverage, ols
+from gridspark.ml.linear import RANK_TOLERANCE, leverage, ols, tsqr
 from gridspark.plans import model_table as mt
 from gridspark.session import fresh_dir
 
@@ -130,14 +130,22 @@ def drop_outlier_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     if not feats or n < 2:
         scored = rows.select(TIME, F.lit(0.0).alias("score"))
     else:
-        xtx, _, _, xmean, _, _ = _centered_gram(rows, feats, TARGET)
-        pinv = np.linalg.pinv(xtx / (n - 1))
+        # Rows lie in the range of the covariance, so scaling the features first leaves the
+        # score unchanged and keeps small-valued features above the rank tolerance.
+        r = tsqr(rows, feats, TARGET)
+        width = len(feats) + 1
+        xmean = r[0, 1:width] / r[0, 0]
+        factor = r[1:width, 1:width] / math.sqrt(n - 1)
+        spread = np.linalg.norm(factor, axis=0)
+        _, s, vt = np.linalg.svd(factor / spread)
+        real = s > RANK_TOLERANCE * s[0]
+        whiten = (vt[real].T / s[real]) / spread[:, None]
         cols = list(feats)
 
         def run(batches):
             for b in batches:
-                x = b[cols].to_numpy(dtype=float) - xmean
-                yield b[[TIME]].assign(score=np.einsum("ij,jk,ik->i", x, pinv, x))
+                z = (b[cols].to_numpy(dtype=float) - xmean) @ whiten
+                yield b[[TIME]].assign(score=np.square(z).sum(axis=1))
 
         schema = T.StructType([rows.schema[TIME], T.StructField("score", T.DoubleType())])
         scored = rows.select(TIME, *[F.col(c).cast("double").alias(c) for c in cols]).mapInPandas(run, schema)

@@ -10,13 +10,17 @@ reduction to half-hours.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions import dispatch as D
 from gridspark.functions.parsing import decimal_text, iso_second
 from gridspark.functions.stats import STATS, adjusted_skew, bin_stats
-from gridspark.operators.timeseries import bin_index, densify, floor_time, row_frame_features
+from gridspark.operators.timeseries import (
+    bin_index, densify, epoch_seconds, floor_time, row_frame_features,
+)
 from gridspark.session import fresh_dir
 from gridspark.sources.tables import read_table
 
@@ -128,6 +132,32 @@ def load_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_readings(read_table(spark, data_dir, "freq_readings"))
 
 
+NATIONAL_METER = "NAT-0001"
+
+
+def merge_national(landed: DataFrame, archive: DataFrame) -> DataFrame:
+    """One valid reading per second of the national feed: the landed one, else the archive's.
+
+    ``landed`` holds valid readings of any meters, ``archive`` packed minutes. Columns:
+    meter_id, dtm, f_exact (decimal), f (double).
+    """
+    packed = archive.select("minute_start", F.posexplode("f_mhz").alias("_second", "_mhz"))
+    unpacked = packed.select(
+        F.timestamp_add("SECOND", F.col("_second"), F.col("minute_start")).alias("dtm"),
+        (F.col("_mhz") * F.lit(Decimal("0.001"))).cast(EXACT).alias("_archived"))
+    unpacked = unpacked.where(F.col("dtm").isNotNull() & F.col("_archived").between(F_MIN_HZ, F_MAX_HZ))
+    national = landed.where(F.col("meter_id") == NATIONAL_METER).select("dtm", F.col("f_exact").alias("_landed"))
+    merged = national.unionByName(unpacked, allowMissingColumns=True).groupBy("dtm").agg(
+        F.coalesce(F.max("_landed"), F.max("_archived")).alias("f_exact"))
+    return merged.select(F.lit(NATIONAL_METER).alias("meter_id"), "dtm", "f_exact",
+                         F.col("f_exact").cast("double").alias("f"))
+
+
+def system_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national system frequency per second, from landed readings and the archive."""
+    return merge_national(load_valid(spark, data_dir), read_table(spark, data_dir, "national_frequency"))
+
+
 # ---------------------------------------------------------------------------
 # Dispatch per reading
 # ---------------------------------------------------------------------------
@@ -389,6 +419,44 @@ def frequency_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(d).alias("min_deviation"), F.max(d).alias("max_deviation"))
 
 
+EVENT_LOW_HZ, EVENT_HIGH_HZ = Decimal("49.8"), Decimal("50.2")
+
+
+def excursion_events(readings: DataFrame) -> DataFrame:
+    """Unbroken runs of seconds below 49.8 Hz or above 50.2 Hz, one row per run.
+
+    Runs are found within each meter's day. Only runs that touch midnight, at most two a
+    day, are then ordered per meter and joined across it; every other run is final.
+    """
+    direction = F.when(F.col("f_exact") < EVENT_LOW_HZ, "low").when(F.col("f_exact") > EVENT_HIGH_HZ, "high")
+    beyond = readings.select("meter_id", direction.alias("direction"), "dtm", "f").where("direction IS NOT NULL")
+    daily = Window.partitionBy("meter_id", "direction", F.to_date("dtm")).orderBy("dtm")
+    numbered = beyond.withColumn("_run", epoch_seconds(F.col("dtm")) - F.row_number().over(daily))
+    measures = lambda start, end, seconds, low, high: (
+        F.min(start).alias("start_ts"), F.max(end).alias("end_ts"), seconds.alias("seconds"),
+        F.min(low).alias("_low"), F.max(high).alias("_high"))
+    runs = numbered.groupBy("meter_id", "direction", F.to_date("dtm").alias("_day"), "_run").agg(
+        *measures("dtm", "dtm", F.count(F.lit(1)), "f", "f"))
+    inner = (F.to_date(F.timestamp_add("SECOND", F.lit(-1), F.col("start_ts"))) == F.col("_day")) & \
+        (F.to_date(F.timestamp_add("SECOND", F.lit(1), F.col("end_ts"))) == F.col("_day"))
+    runs = runs.withColumn("_alone", F.when(inner, F.col("start_ts")))
+    across = Window.partitionBy("meter_id", "direction", "_alone").orderBy("start_ts")
+    follows = F.lag("end_ts").over(across) == F.timestamp_add("SECOND", F.lit(-1), F.col("start_ts"))
+    first = runs.withColumn("_first", F.when(~F.coalesce(follows, F.lit(False)), F.col("start_ts")))
+    joined = first.withColumn("_event", F.last("_first", ignorenulls=True).over(across))
+    return joined.groupBy("meter_id", "direction", "_event").agg(
+        *measures("start_ts", "end_ts", F.sum("seconds"), "_low", "_high")).select(
+        "meter_id", "direction", "start_ts", "end_ts", "seconds",
+        F.when(F.col("direction") == "low", F.col("_low")).otherwise(F.col("_high")).alias("extreme_f"))
+
+
+def frequency_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every excursion beyond the operational limit, for site loggers and the system feed."""
+    valid = load_valid(spark, data_dir)
+    sites = valid.where(F.col("meter_id") != NATIONAL_METER).select("meter_id", "dtm", "f_exact", "f")
+    return excursion_events(sites.unionByName(system_feed(spark, data_dir)))
+
+
 def daily_dispatch_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter and day: MWh the 32 MW battery would have delivered under FFR, DCL and
     DCH (half-hourly MW times half an hour, summed over the day's half-hours)."""
@@ -405,5 +473,6 @@ __all__ = [
     "dispatch_mw_per_halfhour", "halfhour_dispatch_mw", "halfhour_frequency_stats",
     "frequency_features", "frequency_halfhour_features", "efa_counters",
     "efa_block_frequency_mean", "frequency_percentiles_approx", "lagged_features",
-    "frequency_excursions", "daily_dispatch_energy",
+    "frequency_excursions", "daily_dispatch_energy", "merge_national", "system_feed",
+    "excursion_events", "frequency_events",
 ]

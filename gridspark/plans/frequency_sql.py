@@ -230,6 +230,35 @@ def _lag_feature_sql() -> tuple[str, str]:
 _feat, _nn = _lag_feature_sql()
 LAGGED_FEATURES_SQL = LAGGED_FEATURES_SQL.replace("{features}", _feat).replace("{not_null}", _nn)
 
+SYSTEM_FEED_CTE = VALID_READINGS_CTE + r""",
+packed AS (
+    SELECT minute_start, unnest(f_mhz) AS mhz, unnest(range(len(f_mhz))) AS second FROM national_frequency
+),
+system_feed AS (
+    SELECT dtm, coalesce(max(landed), max(archived)) AS f_dec
+    FROM (SELECT dtm, f_dec AS landed, NULL AS archived FROM valid WHERE meter_id = 'NAT-0001'
+          UNION ALL
+          SELECT minute_start + to_seconds(second), NULL, CAST(mhz AS DECIMAL(18, 9)) / 1000
+          FROM packed WHERE mhz BETWEEN 45000 AND 55000)
+    GROUP BY dtm
+)
+"""
+
+FREQUENCY_EVENTS_SQL = "WITH " + SYSTEM_FEED_CTE + r""",
+beyond AS (
+    SELECT meter_id, dtm, CAST(f_dec AS DOUBLE) AS f, CASE WHEN round(f_dec, 6) < 49.8 THEN 'low' ELSE 'high' END AS direction
+    FROM (SELECT meter_id, dtm, f_dec FROM valid WHERE meter_id <> 'NAT-0001'
+          UNION ALL SELECT 'NAT-0001', dtm, f_dec FROM system_feed)
+    WHERE round(f_dec, 6) < 49.8 OR round(f_dec, 6) > 50.2
+),
+numbered AS (
+    SELECT *, epoch(dtm) - row_number() OVER (PARTITION BY meter_id, direction ORDER BY dtm) AS run FROM beyond
+)
+SELECT meter_id, direction, min(dtm) AS start_ts, max(dtm) AS end_ts, count(*) AS seconds,
+       CASE WHEN direction = 'low' THEN min(f) ELSE max(f) END AS extreme_f
+FROM numbered GROUP BY meter_id, direction, run
+"""
+
 FREQUENCY_SQL = {
     "validate_frequency": VALIDATE_FREQUENCY_SQL,
     "containment_dispatch": CONTAINMENT_DISPATCH_SQL,
@@ -241,6 +270,7 @@ FREQUENCY_SQL = {
     "efa_counters": EFA_COUNTERS_SQL,
     "efa_block_frequency_mean": EFA_BLOCK_FREQUENCY_MEAN_SQL,
     "lagged_features": LAGGED_FEATURES_SQL,
+    "frequency_events": FREQUENCY_EVENTS_SQL,
 }
 
 # Streaming dispatch, final state: a reading counts in its half-hour only if its first

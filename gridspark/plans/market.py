@@ -12,7 +12,7 @@ from gridspark.functions.parsing import iso_date, iso_second, ntz_literal, numbe
 from gridspark.operators.cleaning import time_split
 from gridspark.operators.blocked import interpolate_linear_blocked
 from gridspark.operators.timeseries import resample_ffill
-from gridspark.operators.upsert import latest_per_key, upsert_partitions
+from gridspark.operators.upsert import latest_per_key, read_versions, upsert_partitions
 from gridspark.session import fresh_dir
 from gridspark.sources.tables import read_table
 
@@ -166,20 +166,20 @@ def latest_revisions(raw: DataFrame) -> DataFrame:
     return latest_per_key(typed_generation(raw), GENERATION_KEYS, revision_order())
 
 
-def unit_quantity_map(latest: DataFrame) -> DataFrame:
+def unit_quantity_map(latest: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per period with every unit's kept quantity in a map, 0 where absent.
 
-    The unit list is the pivot's column list: one entry per generating unit, collected
-    once (bounded by the fleet size, checked) and applied as a literal default map, so
-    no period x unit product is ever materialised.
+    The default map holds one entry per unit of the raw ``feed`` and is joined as a single
+    row, so no period x unit product is ever materialised.
     """
     named = latest.withColumn("unit", F.regexp_replace("ngc_bm_unit_id", UNIT_NAME_JUNK, ""))
-    clashes = named.groupBy("unit").agg(F.countDistinct("ngc_bm_unit_id").alias("n")) \
-        .where("n > 1").limit(5).collect()
+    ids = feed.select("ngc_bm_unit_id").distinct().select(
+        "ngc_bm_unit_id", F.regexp_replace("ngc_bm_unit_id", UNIT_NAME_JUNK, "").alias("unit"))
+    clashes = ids.groupBy("unit").agg(F.count("ngc_bm_unit_id").alias("n")).where("n > 1").limit(5).collect()
     if clashes:
         raise ValueError(f"unit ids collide after cleaning: {[r['unit'] for r in clashes]}")
     units = F.sort_array(F.collect_set("unit"))
-    zeros = named.agg(F.map_from_arrays(units, F.transform(units, lambda _: F.lit(0.0))).alias("_zeros"))
+    zeros = ids.agg(F.map_from_arrays(units, F.transform(units, lambda _: F.lit(0.0))).alias("_zeros"))
     per_period = named.groupBy("local_datetime").agg(
         F.map_from_entries(F.collect_list(
             F.struct("unit", F.coalesce("quantity", F.lit(0.0)).alias("q")))).alias("_m"))
@@ -189,18 +189,19 @@ def unit_quantity_map(latest: DataFrame) -> DataFrame:
 
 def prepare_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per settlement period, every unit's corrected metered output (0 where absent)."""
-    return unit_quantity_map(latest_revisions(read_table(spark, data_dir, "unit_generation")))
+    feed = read_table(spark, data_dir, "unit_generation")
+    return unit_quantity_map(latest_revisions(feed), feed)
 
 
-def upsert_generation(spark: SparkSession, target: str, batch_raw: DataFrame) -> int:
+def upsert_generation(spark: SparkSession, target: str, batch_raw: DataFrame) -> None:
     """Merge one batch of raw generation rows into the keyed table at ``target``."""
     batch = typed_generation(batch_raw)
-    return upsert_partitions(spark, target, batch, GENERATION_TABLE, GENERATION_KEYS,
-                             revision_order(), "settlement_date")
+    upsert_partitions(spark, target, batch, GENERATION_TABLE, GENERATION_KEYS,
+                      revision_order(), "settlement_date")
 
 
 def read_generation_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(GENERATION_TABLE).parquet(target).select(
+    return read_versions(spark, target, GENERATION_TABLE).select(
         "ngc_bm_unit_id", "settlement_date", "settlement_period", "local_datetime",
         "quantity", "doc_revision", "published_at", "record_id")
 
@@ -208,8 +209,7 @@ def read_generation_table(spark: SparkSession, target: str) -> DataFrame:
 def generation_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert metered output month by month of publication; the latest revision wins.
 
-    Batches follow publication order; the last batch is applied twice to show that a
-    retried batch leaves the table unchanged.
+    Batches follow publication order.
     """
     raw = read_table(spark, data_dir, "unit_generation")
     pub_month = F.to_date(F.date_format("published_at", "yyyy-MM-01"))
@@ -217,8 +217,6 @@ def generation_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{fresh_dir(spark, 'generation_latest')}/generation"
     for m in months:
         upsert_generation(spark, target, raw.where(pub_month == F.lit(m)))
-    if months:
-        upsert_generation(spark, target, raw.where(pub_month == F.lit(months[-1])))
     return read_generation_table(spark, target)
 
 

@@ -8,12 +8,9 @@
 * :func:`test_features` builds the same features for the test range, carrying the base
   row id.
 
-Frequency features come from one system-wide series: per second, the national feed's
-reading where it has one, else the earliest site-logger reading. Lag and rolling
-features run over the complete half-hourly timeline of the base tables (true time
-frames; a half-hour without readings has zero dispatch sums), and incomplete rows are
-dropped only once all features exist. The base timeline is calendar-bounded (48 rows a
-day); lag frames run per block of row positions with a halo of the preceding rows.
+Frequency features come from the national system feed. Half-hours with a missing value are
+dropped first; lag and rolling features then count the rows that are left, and a row whose
+frame is not full is dropped too. Model rows are bounded by the calendar (48 a day).
 """
 
 from __future__ import annotations
@@ -26,14 +23,14 @@ from pyspark.sql import functions as F
 from gridspark.plans import base_tables as bt
 from gridspark.plans import frequency as fq
 from gridspark.operators.cleaning import exclude_time_range, exclude_value_band
-from gridspark.plans.market import auction_rows, half_hourly_auction
-from gridspark.operators.blocked import row_frame_features_blocked
+from gridspark.plans.market import (
+    auction_rows, half_hourly_auction, half_hourly_day_ahead, prepare_generation,
+)
+from gridspark.operators.timeseries import row_frame_features
 from gridspark.operators.upsert import path_exists
 from gridspark.session import fresh_dir
-from gridspark.sources.tables import table_path
+from gridspark.sources.tables import read_table, table_path
 
-NATIONAL_METER = "NAT-0001"
-SYSTEM_METER = "SYSTEM"
 TARGET = "battery_output"
 TIME = "utc_settlement_datetime"
 AUCTION_COLUMNS = ("cleared_volume_dcl", "clearing_price_dcl", "cleared_volume_dch",
@@ -61,30 +58,9 @@ CATEGORICAL = ("year", "season", "is_winter", "month", "week_of_year", "day", "d
                "EFA_Block_Count", "EFA_HH_Count", "in_dx")
 
 
-# Site-logger readings rank after every national one: their ordering key is offset by 2^62.
-_SITE_OFFSET = 1 << 62
-
-
-def system_readings(valid: DataFrame, national: str = NATIONAL_METER) -> DataFrame:
-    """One reading per second across feeds: national first, then the earliest landed.
-
-    The preference is folded into one integer ordering key, so the choice is a
-    fixed-width ``min``/``min_by`` hash aggregation (no sort-based aggregate over the
-    largest table).
-    """
-    key = F.col("reading_id") + F.when(F.col("meter_id") == F.lit(national), F.lit(0)) \
-        .otherwise(F.lit(_SITE_OFFSET))
-    best = valid.withColumn("_k", key).groupBy("dtm").agg(
-        F.min("_k").alias("_k"), F.min_by("f_exact", "_k").alias("f_exact"))
-    return best.select(F.pmod(F.col("_k"), F.lit(_SITE_OFFSET)).alias("reading_id"),
-                       F.lit(SYSTEM_METER).alias("meter_id"), "dtm", "f_exact",
-                       F.col("f_exact").cast("double").alias("f"))
-
-
 def frequency_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shifted half-hourly frequency features of the system series, keyed by ``dtm``."""
-    feats = fq.frequency_features(system_readings(fq.load_valid(spark, data_dir)))
-    return feats.drop("meter_id")
+    """Shifted half-hourly frequency features of the system feed, keyed by ``dtm``."""
+    return fq.frequency_features(fq.system_feed(spark, data_dir)).drop("meter_id")
 
 
 def merge_prepared(base: DataFrame, freq: DataFrame, auction: DataFrame) -> DataFrame:
@@ -96,32 +72,40 @@ def merge_prepared(base: DataFrame, freq: DataFrame, auction: DataFrame) -> Data
     return merged.na.fill(0.0, list(AUCTION_COLUMNS))
 
 
-def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base rows of both tables with frequency and auction columns; nothing dropped.
+def merge_sources(spark: SparkSession, data_dir: str, auction: bool = True,
+                  generation: bool = False, day_ahead: bool = False) -> DataFrame:
+    """Base rows of both tables joined with the chosen sources; nothing dropped.
 
     Columns: ``id``, ``split``, ``utc_settlement_datetime`` (parsed), the kept weather
     columns, ``battery_output`` (NULL on test rows), the frequency features and EFA
-    counters (NULL where the feed has no data), and the auction columns (0 where absent).
+    counters (NULL where the feed has no data), and the auction columns (0 where absent or
+    not asked for). ``generation`` adds ``unit_quantity`` (metered output by unit) and
+    ``day_ahead`` adds ``day_ahead_price``, both NULL where absent.
     """
-    return merge_prepared(bt.pruned_base(spark, data_dir),
-                          frequency_model_features(spark, data_dir),
-                          half_hourly_auction(auction_rows(spark, data_dir)))
+    prices = half_hourly_auction(auction_rows(spark, data_dir))
+    merged = merge_prepared(bt.pruned_base(spark, data_dir), frequency_model_features(spark, data_dir),
+                            prices if auction else prices.limit(0))
+    if generation:
+        merged = merged.join(prepare_generation(spark, data_dir).withColumnRenamed("local_datetime", TIME),
+                             TIME, "left")
+    if day_ahead:
+        hourly = half_hourly_day_ahead(read_table(spark, data_dir, "day_ahead_prices"))
+        merged = merged.join(hourly.select(F.col("date_time").alias(TIME), F.col("value").alias("day_ahead_price")),
+                             TIME, "left")
+    return merged
+
+
+def with_lag_features(merged: DataFrame) -> DataFrame:
+    """Lag, rolling and difference features over each split's complete rows in time order."""
+    features = _feature_order(merged)
+    complete = merged.na.drop("any", subset=features).where((F.col("split") == "test") | F.col(TARGET).isNotNull())
+    return row_frame_features(complete, ["split"], [TIME], LAG_INPUTS, MODEL_LAG_SPEC)
 
 
 def _featured(spark: SparkSession, data_dir: str, merged: DataFrame | None = None) -> DataFrame:
     merged = merge_sources(spark, data_dir) if merged is None else merged
     feats = bt.with_datetime_features(merged, TIME, bt.holiday_dates(spark, data_dir))
-    feats = feats.withColumn("in_dx", bt.period_flag(F.col(TIME)))
-    # Lag inputs on the full timeline: a half-hour without readings dispatched nothing.
-    # Zero-filled copies feed the frames; the inputs themselves keep their NULLs.
-    zero = {f"_z_{c}": F.coalesce(F.col(c), F.lit(0.0)) for c in LAG_INPUTS}
-    # The blocked frames read their input in several branches; a reliable checkpoint
-    # keeps the merge and feature plan from running once per branch.
-    staged = feats.withColumns(zero).checkpoint()
-    month = F.year(TIME) * 100 + F.month(TIME)
-    lagged = row_frame_features_blocked(staged, [], TIME, list(zero), MODEL_LAG_SPEC, month)
-    renamed = {f"_z_{c}{suffix}": f"{c}{suffix}" for c in LAG_INPUTS for suffix, _, _ in MODEL_LAG_SPEC}
-    return lagged.withColumnsRenamed(renamed).drop(*zero)
+    return with_lag_features(feats.withColumn("in_dx", bt.period_flag(F.col(TIME))))
 
 
 def _feature_order(df: DataFrame) -> list[str]:
@@ -156,7 +140,7 @@ def write_training_table(spark: SparkSession, data_dir: str, out_dir: str,
     return rows_path
 
 
-MODEL_INPUTS = ("base_train", "base_test", "freq_readings", "auction_results", "bank_holidays")
+MODEL_INPUTS = ("base_train", "base_test", "freq_readings", "national_frequency", "auction_results", "bank_holidays")
 _WRITTEN: dict[tuple, str] = {}
 
 

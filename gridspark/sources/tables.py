@@ -24,6 +24,9 @@ FREQ_READINGS = _struct(
     ("received_at", _TS),
 )
 
+# The national feed's archive: one row a minute, readings in thousandths of a hertz.
+NATIONAL_FREQUENCY = _struct(("minute_start", _TS), ("f_mhz", T.ArrayType(_I)))
+
 DAY_AHEAD_PRICES = _struct(("date_time", _S), ("value", _S))
 
 AUCTION_RESULTS = _struct(
@@ -95,6 +98,7 @@ BASE_TEST = _base_schema(False)
 
 SCHEMAS = {
     "freq_readings": FREQ_READINGS,
+    "national_frequency": NATIONAL_FREQUENCY,
     "day_ahead_prices": DAY_AHEAD_PRICES,
     "auction_results": AUCTION_RESULTS,
     "unit_generation": UNIT_GENERATION,

@@ -117,6 +117,7 @@ _BIN_OUT = T.StructType([
     T.StructField("ffr_sum", T.DoubleType()),
     T.StructField("dcl_sum", T.DoubleType()),
     T.StructField("dch_sum", T.DoubleType()),
+    T.StructField("seconds", T.ArrayType(T.LongType())),
 ])
 _BIN_STATE = T.StructType([
     T.StructField("sec", T.ArrayType(T.LongType())),
@@ -140,7 +141,8 @@ def _close_bins(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         state.remove()
         yield pd.DataFrame({"meter_id": [meter_id], "bin_s": [int(bin_s)], "n_readings": [len(sec)],
                             "ffr_sum": [float(sum(ffr))], "dcl_sum": [float(sum(dcl))],
-                            "dch_sum": [float(sum(dch))]})
+                            "dch_sum": [float(sum(dch))],
+                            "seconds": [[int(x) for x in sec]]})
         return
     if meter_id is None or bin_s is None or pd.isna(bin_s) or bin_s < 0:
         for _ in batches:
@@ -187,7 +189,7 @@ def dispatch_stream(source: DataFrame) -> tuple[DataFrame, DataFrame]:
         _close_bins, _BIN_OUT, _BIN_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     final = bins.select(
         "meter_id", from_epoch_seconds(F.col("bin_s")).alias("dtm"), "n_readings",
-        *[D.contracted_mw(F.col(f"{s}_sum")).alias(f"disp_{s}_MW") for s in ("ffr", "dcl", "dch")])
+        *[D.contracted_mw(F.col(f"{s}_sum")).alias(f"disp_{s}_MW") for s in ("ffr", "dcl", "dch")], "seconds")
     late = staged.where(F.col("ok") & ~F.col("on_time")).select(
         "meter_id", from_epoch_seconds(F.col("sec")).alias("dtm"), "rid")
     return final, late
@@ -206,10 +208,17 @@ def start_dispatch(source: DataFrame, out_dir: str, checkpoint: str) -> list[Str
 
 
 def read_dispatch(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/halfhours")
+    return spark.read.parquet(f"{out_dir}/halfhours").drop("seconds")
 
 
 def late_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Valid readings that arrived after their half-hour's deadline, per meter."""
-    late = spark.read.parquet(f"{out_dir}/late")
-    return late.groupBy("meter_id").agg(F.countDistinct("dtm").alias("late_readings"))
+    """Readings dropped because they first arrived after their half-hour's deadline, per meter.
+
+    Late copies of readings that a final half-hour counted are not dropped readings.
+    """
+    late = spark.read.parquet(f"{out_dir}/late").select("meter_id", "dtm").distinct()
+    counted = spark.read.parquet(f"{out_dir}/halfhours").select(
+        "meter_id", F.explode("seconds").alias("_second")).select(
+        "meter_id", from_epoch_seconds(F.col("_second")).alias("dtm"))
+    return late.join(counted, ["meter_id", "dtm"], "left_anti").groupBy("meter_id").agg(
+        F.count(F.lit(1)).alias("late_readings"))

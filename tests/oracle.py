@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("freq_readings", "base_train", "base_test", "day_ahead_prices", "auction_results",
+TABLES = ("freq_readings", "national_frequency", "base_train", "base_test", "day_ahead_prices", "auction_results",
           "unit_generation", "tender_reports", "dc_awards", "bank_holidays")
 
 

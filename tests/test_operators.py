@@ -204,18 +204,33 @@ def test_blocked_forward_fill_equals_plain(spark):
     assert got == want
 
 
-def test_system_readings_prefer_national(spark):
+def test_landed_national_readings_come_before_the_archive(spark):
     from decimal import Decimal
 
-    from gridspark.plans.model_table import system_readings
+    from gridspark.plans.frequency import merge_national
 
-    t = dt.datetime(2022, 4, 1, 0, 0, 1)
-    u = dt.datetime(2022, 4, 1, 0, 0, 2)
-    rows = [(5, "FM_X", t, Decimal("49.9")), (9, "NAT-0001", t, Decimal("50.1")),
-            (3, "FM_Y", u, Decimal("50.2")), (2, "FM_X", u, Decimal("50.3"))]
-    df = spark.createDataFrame(rows, "reading_id long, meter_id string, dtm timestamp_ntz, f_exact decimal(18,9)")
-    got = {r["dtm"]: (r["reading_id"], r["f"]) for r in system_readings(df).collect()}
-    assert got == {t: (9, 50.1), u: (2, 50.3)}
+    t = dt.datetime(2022, 4, 1)
+    landed = spark.createDataFrame(
+        [("NAT-0001", t, Decimal("50.1")), ("FM_X", t + dt.timedelta(seconds=3), Decimal("50.3"))],
+        "meter_id string, dtm timestamp_ntz, f_exact decimal(18,9)")
+    archive = spark.createDataFrame([(t, [50000, None, 49812, 0]), (None, [50000])],
+                                    "minute_start timestamp_ntz, f_mhz array<int>")
+    got = {r["dtm"].second: r["f"] for r in merge_national(landed, archive).collect()}
+    assert got == {0: 50.1, 2: 49.812}
+
+
+def test_events_run_across_midnight_and_end_at_gaps(spark):
+    from decimal import Decimal
+
+    from gridspark.plans.frequency import excursion_events
+
+    midnight = dt.datetime(2022, 4, 2)
+    values = {-3: "49.7", -2: "49.6", -1: "49.7", 0: "49.79", 1: "49.8", 2: "50.3", 4: "50.4", 5: "50.2", 6: "49.1"}
+    rows = [("A", midnight + dt.timedelta(seconds=s), Decimal(v), float(v)) for s, v in values.items()]
+    found = excursion_events(spark.createDataFrame(
+        rows, "meter_id string, dtm timestamp_ntz, f_exact decimal(18,9), f double")).collect()
+    got = sorted(((r["start_ts"] - midnight).total_seconds(), r["direction"], r["seconds"], r["extreme_f"]) for r in found)
+    assert got == [(-3, "low", 4, 49.6), (2, "high", 1, 50.3), (4, "high", 1, 50.4), (6, "low", 1, 49.1)]
 
 
 def test_blocked_row_frames_and_interpolation_equal_plain(spark):

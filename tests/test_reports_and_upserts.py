@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from gridspark.functions.parsing import number_text
 from gridspark.ml.models import _depth_for_leaves
-from gridspark.operators.upsert import upsert_partitions
+from gridspark.operators.upsert import read_versions, upsert_partitions
 from gridspark.sources.tender_files import read_tender_folder
 
 HEADER = ('﻿Tender Ref,Status,"Tendered Unit \n(BMU/Unit ID)",TO connection  /  DNO connection,Start Date,'
@@ -32,10 +32,24 @@ def test_null_partitions_survive_the_next_batch(spark, tmp_path):
     for batch in ([(1, 1, None), (2, 1, dt.date(2023, 1, 1))], [(3, 1, None), (2, 2, dt.date(2023, 1, 1))]):
         upsert_partitions(spark, str(tmp_path / "t"), spark.createDataFrame(batch, schema), schema,
                           ["id"], [F.desc("version")], "day")
-    found = spark.read.schema(schema).parquet(str(tmp_path / "t")).select("id", "version").collect()
+    found = read_versions(spark, str(tmp_path / "t"), schema).select("id", "version").collect()
     assert sorted(map(tuple, found)) == [(1, 1), (2, 2), (3, 1)]
 
 
+def test_an_unfinished_version_changes_nothing(spark, tmp_path):
+    schema = T.StructType.fromDDL("id long, version int, day date")
+    target, day = str(tmp_path / "t"), dt.date(2023, 1, 1)
+    batches = [spark.createDataFrame([(i, v, day)], schema) for i, v in ((1, 1), (1, 2), (2, 1))]
+    upsert_partitions(spark, target, batches[0], schema, ["id"], [F.desc("version")], "day")
+    # A stopped write: rows are there, the completion marker is not.
+    batches[1].write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .partitionBy("day").parquet(f"{target}/upsert_version=2")
+    assert [r["version"] for r in read_versions(spark, target, schema).collect()] == [1]
+    for _ in range(2):
+        upsert_partitions(spark, target, batches[2], schema, ["id"], [F.desc("version")], "day")
+    assert sorted(tuple(r)[:2] for r in read_versions(spark, target, schema).collect()) == [(1, 1), (2, 1)]
+
+
 def test_numbers_are_finite_and_trees_within_their_leaves(spark):
     texts = spark.createDataFrame([("1e999",), ("1e3",), ("-",)], "t string")
     assert [r[0] for r in texts.select(number_text(F.col("t"))).collect()] == [None, 1000.0, None]
