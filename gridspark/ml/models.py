@@ -103,6 +103,15 @@ def penalised(kind: str, n_rows: int) -> LinearRegression:
     raise ValueError(kind)
 
 
+# A boosted fit runs several short jobs a tree, so small tables go in few partitions.
+ROWS_PER_TASK = 20_000
+
+
+def compact(df: DataFrame, n_rows: int) -> DataFrame:
+    """The rows in at most one partition for each 20,000 of them, in their stored order."""
+    return df.coalesce(-(-n_rows // ROWS_PER_TASK))
+
+
 def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features",
                            handleInvalid="keep").transform(df)
@@ -137,7 +146,7 @@ def fit_leafwise(train: DataFrame, features: Sequence[str], params: dict,
         return Fitted(name, features, constant=float(stats["m"]) if stats["m"] is not None else 0.0)
     est = gbt_leafwise(weight_col=weight_col, **params)
     cols = [*features, TARGET] + ([weight_col] if weight_col else [])
-    return Fitted(name, features, model=est.fit(assemble(train.select(*cols), features)))
+    return Fitted(name, features, model=est.fit(assemble(compact(train.select(*cols), int(stats["n"])), features)))
 
 
 def fit(name: str, train: DataFrame, features: Sequence[str], target: str = TARGET) -> Fitted:
@@ -161,7 +170,7 @@ def fit(name: str, train: DataFrame, features: Sequence[str], target: str = TARG
         est = penalised(name, n)
     else:
         raise ValueError(f"unknown model {name}")
-    model = est.fit(assemble(train.select(*features, target), features))
+    model = est.fit(assemble(compact(train.select(*features, target), n), features))
     out = Fitted(name, features, model=model)
     if hasattr(model, "coefficients"):
         out.extra["coefficients"] = model.coefficients.toArray()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridspark.ml import models as M
@@ -21,7 +21,8 @@ SEED = 123
 TRAIN_SHARE = 0.70
 TIME = "utc_settlement_datetime"
 TARGET = M.TARGET
-PARALLEL_FITS = 4
+# Most fits run at once: as many as the cluster has task slots, up to this many.
+PARALLEL_FITS = 32
 _HASH_BUCKETS = 1_000_000_000
 
 
@@ -53,7 +54,8 @@ def time_blocks(df: DataFrame, k: int) -> DataFrame:
 
 
 def run_parallel(tasks: Sequence[Callable], workers: int = PARALLEL_FITS) -> list:
-    with ThreadPoolExecutor(max_workers=workers) as pool:
+    slots = SparkSession.active().sparkContext.defaultParallelism
+    with ThreadPoolExecutor(max_workers=min(workers, slots)) as pool:
         return list(pool.map(lambda t: t(), tasks))
 
 

@@ -268,6 +268,9 @@ FEATURE_MEASURES = (
     "f", "delta_freq", "disp_dcl_percent", "disp_dch_percent", "disp_ffr_percent",
     "disp_dcl_percent_kWh_per_kW", "disp_dch_percent_kWh_per_kW", "disp_ffr_percent_kWh_per_kW",
 )
+# Frequency is the deviation plus 50 Hz and energy a share of the percentage, so only these
+# measures are aggregated per second.
+BASE_MEASURES = FEATURE_MEASURES[1:5]
 SKEW_NOT_OUTPUT = ("disp_dcl_percent_skew", "disp_dch_percent_skew", "disp_ffr_percent_skew")
 
 
@@ -285,6 +288,17 @@ def efa_positional(i) -> tuple:
     return block, hh
 
 
+def with_derived_stats(binned: DataFrame) -> DataFrame:
+    """Adds the statistics of frequency and energy from those of deviation and percentage."""
+    nominal = F.lit(float(D.NOMINAL_HZ))
+    shift = {"sum": nominal * F.col("_n"), "mean": nominal, "max": nominal, "min": nominal}
+    derived = {f"f_{s}": F.col(f"delta_freq_{s}") + shift.get(s, F.lit(0.0)) for s in STATS}
+    for m in BASE_MEASURES[1:]:
+        derived |= {f"{m}_kWh_per_kW_{s}": F.col(f"{m}_{s}") if s == "skew" else D.energy_per_kw(F.col(f"{m}_{s}"))
+                    for s in STATS}
+    return binned.withColumns(derived)
+
+
 def frequency_features(valid: DataFrame) -> DataFrame:
     """The 50 shifted half-hourly features per meter with positional EFA counters.
 
@@ -295,8 +309,8 @@ def frequency_features(valid: DataFrame) -> DataFrame:
     successor and the first bin for the counters. No dense grid is materialised.
     """
     measured = with_containment(valid).withColumn("dtm", floor_time(F.col("dtm")))
-    aggs = [a for m in FEATURE_MEASURES for a in bin_stats(m)]
-    binned = measured.groupBy("meter_id", "dtm").agg(*aggs)
+    binned = with_derived_stats(measured.groupBy("meter_id", "dtm").agg(
+        F.count(F.lit(1)).alias("_n"), *[a for m in BASE_MEASURES for a in bin_stats(m)]))
     feats = [n for n in feature_columns() if not n.endswith("_MW")]
     w = Window.partitionBy("meter_id").orderBy("dtm")
     whole = Window.partitionBy("meter_id")
