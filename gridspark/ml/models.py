@@ -8,8 +8,8 @@ a ``prediction`` column, so validation and stacking treat them alike.
 
 Settings without a Spark counterpart (noted per preset):
 
-* Leaf-wise growth with 149 leaves becomes depth-wise growth to depth 8, the shallowest
-  depth that can hold 149 leaves; rows per leaf stay at 71.
+* Leaf-wise growth with 149 leaves becomes depth-wise growth to depth 7, the greatest
+  depth that stays within 149 leaves; rows per leaf stay at 71.
 * The leaf-wise preset's minimum split gain is an absolute gain (it grows with node
   size) while Spark's ``minInfoGain`` is a per-row variance reduction, so it is set to 0.
 * L1/L2 leaf penalties are not available for Spark trees and are not applied.

@@ -3,8 +3,11 @@
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from gridspark.plans import forecasting
+from gridspark.functions.stats import bin_stats
+from gridspark.operators.timeseries import floor_time
+from gridspark.plans import forecasting, frequency
 from gridspark.plans.model_table import LAG_INPUTS, with_lag_features
 
 START = dt.datetime(2022, 7, 1)
@@ -35,3 +38,15 @@ def test_outlier_scores_keep_small_valued_features(spark, monkeypatch):
     z = (x - x.mean(0)) / x.std(0, ddof=1)
     want = np.einsum("ij,jk,ik->i", z, np.linalg.inv(np.corrcoef(z.T)), z)
     assert np.allclose(got["score"], want) and (~got["kept"]).sum() == 20
+
+
+def test_derived_statistics_equal_direct_ones(spark, sf0001):
+    valid = frequency.load_valid(spark, sf0001).where("minute(dtm) < 2")
+    measured = frequency.with_containment(valid).groupBy("meter_id", floor_time(F.col("dtm")).alias("dtm"))
+    direct = measured.agg(*[a for m in frequency.FEATURE_MEASURES for a in bin_stats(m)])
+    derived = frequency.with_derived_stats(measured.agg(
+        F.count(F.lit(1)).alias("_n"), *[a for m in frequency.BASE_MEASURES for a in bin_stats(m)]))
+    want = direct.orderBy("meter_id", "dtm").toPandas()
+    got = derived.orderBy("meter_id", "dtm").toPandas()
+    names = want.columns[2:]
+    assert len(want) and np.allclose(got[names].astype(float), want[names].astype(float), atol=1e-9, equal_nan=True)
