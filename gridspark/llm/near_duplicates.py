@@ -90,7 +90,7 @@ def leaves(sets: DataFrame) -> DataFrame:
         whole = saved(active.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("members"))
                       .filter("members > 1"), "nodes")
         blocks = F.ceil(F.col("members") / (NODE // 2))
-        split = active.join(whole, "node").withColumn("node", F.xxhash64("node", F.pmod(F.xxhash64("doc_id"), blocks)))
+        split = active.join(whole, "node").withColumn("node", F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "tree"), blocks)))
         done.append(split.select("doc_id", "tree", "node"))
         done.append(split.select(F.col("first").alias("doc_id"), "tree", "node").distinct())
     found = done[0]
@@ -158,11 +158,11 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     sets = saved(sketched.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
                  .agg(F.min("doc_id").alias("doc_id"), F.first("minwise").alias("minwise")), "distinct-sets")
     low_bytes = F.transform("minwise", lambda x: F.lpad(F.hex(x.bitwiseAND(255)), 2, "0"))
-    met = (leaves(sets).groupBy("doc_id").agg(F.array(*(
+    found = saved(leaves(sets), "leaves")
+    met = (found.groupBy("doc_id").agg(F.array(*(
         F.coalesce(F.max(F.when(F.col("tree") == t, F.col("node"))), F.lit(0)) for t in range(TREES))).alias("nodes"))
         .join(sets.select("doc_id", "n_shingles", "set_a", F.unhex(F.array_join(low_bytes, "")).alias("sketch")), "doc_id"))
-    members = (met.select("*", F.posexplode("nodes").alias("tree", "node")).filter("node <> 0")
-               .repartition("node").sortWithinPartitions("node"))
+    members = found.distinct().join(met, "doc_id").repartition("node").sortWithinPartitions("node")
     promising = saved(members.mapInArrow(_promising, members.schema), "promising")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,6 +57,13 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert found == {i: (len(s), leader[i], leader[i] == i) for i, s in sets.items()}
 
 
+def test_large_family_of_near_copies_stays_whole(spark):
+    page = sentence(random.Random(8), 1_500)
+    pages = spark.range(6_100).select(F.col("id").alias("doc_id"), F.concat(F.lit(page + " unique"), "id").alias("text"))
+    found = near_duplicates.near_duplicates(pages)
+    assert [tuple(r) for r in found.groupBy("component_id").count().collect()] == [(0, 6_100)]
+
+
 def test_repeated_text_matches_brute_force(docs, texts):
     data = {r[2]: (r[0] or "").encode() for r in texts}
     seen: dict[bytes, int] = {}
