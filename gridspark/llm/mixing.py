@@ -6,7 +6,7 @@ draws an exponential key divided by its quality weight, and documents are taken
 until their running size meets the budget. Running sizes are built from sums over narrow key
 ranges, so a source of any size spreads over many tasks.
 
-Null texts have size 0, a null source is a source of its own, a missing or non-positive
+Null texts have size 0, a source of such texts adds nothing, a null source is a source of its own, a missing or non-positive
 weight counts as the least weight, and repeated rows are drawn one by one. An empty table
 gives an empty mix. Draws depend only on the id and the seed, so reruns agree.
 """
@@ -74,11 +74,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     targets = source_targets(summed.groupBy("source").agg(F.sum("range_size").alias("source_size")),
                              weights, share, most)
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    passes = F.least(F.floor(F.col("target") / F.col("source_size") + 1e-9), F.lit(most))
+    passes = F.coalesce(F.floor(F.try_divide("target", "source_size") + 1e-9), F.lit(0))
     plan = (summed.withColumn("before", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)))
             .withColumnRenamed("source", "of").withColumnRenamed("range", "at")
             .join(targets, F.col("of").eqNullSafe(F.col("source"))).drop("source")
-            .withColumn("passes", F.coalesce(passes, F.lit(0)))
+            .withColumn("passes", F.least(passes, F.lit(most)))
             .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")))
     joined = drawn.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("at")))
     upto = F.col("before") + F.sum("size").over(
