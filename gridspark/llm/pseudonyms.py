@@ -26,7 +26,12 @@ ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 DATE = r"(?<![\d/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\d/-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-NUMBER = r"(?<![\d.,-])\d(?:[ -]?\d){12,18}(?![\d]|[ -]\d)"
+#: Card numbers in their usual groups or in one run; other numbers may follow. A last group of
+#: three is either a security code or the end of a number of 19 digits.
+FOURS = r"\d{4}(?:[ -]\d{4}){3}"
+CARD = rf"(?=[3-6]|2[2-7])(?:{FOURS}(?:[ -]\d{{3}})?(?!\d)|{FOURS}(?!\d)|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}(?!\d)|\d{{13,19}}(?!\d))"
+NUMBER = (rf"(?<![\d.,]){CARD}|(?<![\d.,-])(?:\d{{13,19}}(?!\d)|"
+          rf"\d(?:(?:[ -](?!{CARD}))?\d){{12,18}}(?!\d|[ -](?!{CARD})\d))")
 KINDS = (("email", EMAIL), ("secret", SECRET), ("address", ADDRESS), ("date", DATE),
          ("social", SOCIAL), ("phone", PHONE), ("number", NUMBER))
 ANY = "|".join(pattern for _, pattern in KINDS)
@@ -125,6 +130,8 @@ def pseudonym(found: Column, key: str) -> Column:
     size = F.length(digits)
     ending = F.concat(F.substring(digits, F.lit(1), size - 7),
                       _permute_digits(F.substring(digits, size - 6, F.lit(7)), F.lit(7), key, "phone"))
+    before_code = found.rlike(rf"^{FOURS}[ -]\d{{3}}$") & _luhn(F.substring(digits, 1, 16))
+    card = F.when(before_code, F.substring(found, 1, 19)).otherwise(found)
     return (F.when(found.contains("@"), _email(found, key))
             .when(found.rlike(r"^[A-Za-z_]"), _secret(found, key))
             .when(found.rlike(f"^(?:{ADDRESS})$"), _address(found, key))
@@ -132,7 +139,8 @@ def pseudonym(found: Column, key: str) -> Column:
             .when(found.rlike(f"^(?:{SOCIAL})$"),
                   _refill(found, _permute_digits(digits, F.lit(9), key, "social")))
             .when(found.rlike(f"^(?:{PHONE})$"), _refill(found, ending))
-            .otherwise(_number(found, digits, key)))
+            .otherwise(F.concat(_number(card, F.regexp_replace(card, "[^0-9]", ""), key),
+                                F.substring(found, F.length(card) + 1, F.length(found)))))
 
 
 def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
