@@ -28,7 +28,7 @@ STEP = 16  # words; a window has two steps
 PIECE = 1 << 15  # words of a document searched at a time
 PASSAGE = 48  # most words of a benchmark passage
 LEAST_COSINE = 0.45
-LEAST_HELD = 0.4  # of the passage's length in latent space; half of the longest passage fits a window
+LEAST_HELD = 0.2  # of the passage's length in latent space: the cosine squared, if a window holds nothing else
 LEAST_SHARED = 0.7  # of the item's words, in order
 LEAST_ANSWER = 0.6  # of the item's last words, in order
 MATCHES = "doc_id long, item_id long, similarity double, shared double, answer_shared double"
@@ -164,21 +164,26 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = index.value
+        items = [(item, own.tolist(), set(own.tolist())) for item, own in known.items]
         for batch in batches:
             found = []
             for row, words, first in _words(batch["text"]) if known.items else ():
                 places = _places(known.vocabulary, words)
                 for doc, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist()), row):
                     best: dict[int, tuple[float, float, float]] = {}
+                    text: list[int] = []
                     for at, item, cosine in known.candidates(places[a:b]) if b > a else ():
-                        own = known.items[item][1].tolist()
-                        near = words[max(a, a + at - len(own)):min(b, a + at + 2 * STEP + len(own))].tolist()
+                        text = text or words[a:b].tolist()
+                        _, own, distinct = items[item]
+                        near = text[max(0, at - len(own)):at + 2 * STEP + len(own)]
+                        if (len(own) - len(distinct.difference(near))) / len(own) < LEAST_SHARED:
+                            continue  # too many of the item's words are missing for any order
                         shared = common_subsequence(own, near) / len(own)
                         if shared >= LEAST_SHARED:
                             answer = own[-max(3, len(own) // 4):]
                             best[item] = max(best.get(item, (0.0, 0.0, 0.0)),
                                              (cosine, shared, common_subsequence(answer, near) / len(answer)))
-                    found += [(batch["doc_id"][doc].as_py(), known.items[item][0], *scores)
+                    found += [(batch["doc_id"][doc].as_py(), items[item][0], *scores)
                               for item, scores in best.items() if scores[2] >= LEAST_ANSWER]
             if found:
                 yield pa.RecordBatch.from_arrays(
