@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all documents that the stage before
 it kept. All but the last return the columns of ``documents``; every result is written to
-Parquet and read again as the next stage's input.
+Parquet and read again as the next stage's input. Rows are told apart by a key of their own, so
+documents without an id, or with the id of another, are treated like all others.
 """
 
 from __future__ import annotations
@@ -20,22 +21,33 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return quality.filter_quality(docs, model)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key ``row``, written out so that it stays the same for every reader."""
+    return saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near duplicates, that with the smallest id."""
+    rows = numbered(docs)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
+            .groupBy("component_id").agg(F.min_by("row", first).alias("row")))
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = decontamination.find_contamination(docs, read(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = decontamination.find_contamination(rows.select(F.col("row").alias("doc_id"), "text"), read(spark, data_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    times = mixing.mix_sources(mixing.sized(docs)).filter("times > 0").select("doc_id", "times")
-    return (docs.join(times, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+    rows = numbered(docs)
+    times = mixing.mix_sources(mixing.sized(rows, ["row"]), carried=["row"]).filter("times > 0").select("row", "times")
+    return (rows.join(times, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
             .select(docs.columns))
 
 

@@ -59,14 +59,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float,
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
-                most: int = 2, seed: int = 17) -> DataFrame:
+                most: int = 2, seed: int = 17, carried: Sequence[str] = ()) -> DataFrame:
     """How often the mix takes each document of ``(doc_id, source, size, weight)``.
 
-    Returns ``doc_id, size, source_size, target, times``.
+    Returns ``doc_id, size, source_size, target, times`` and the ``carried`` columns.
     """
     weight = F.greatest(F.coalesce(F.nanvl(F.col("weight"), F.lit(0.0)), F.lit(0.0)), F.lit(LEAST_WEIGHT))
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11) + 0.5) / float(1 << 53)
-    drawn = saved(docs.select("doc_id", "source", "size", (-F.log(chance) / weight).alias("key")), "mix")
+    drawn = saved(docs.select("doc_id", "source", "size", (-F.log(chance) / weight).alias("key"), *carried), "mix")
     ranges = max(FEWEST_RANGES, drawn.count() // ROWS_PER_RANGE)
     drawn = drawn.withColumn("range", F.floor(F.col("key") / (1 + F.col("key")) * ranges))
 
@@ -82,17 +82,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
             .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")))
     joined = drawn.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("at")))
     upto = F.col("before") + F.sum("size").over(
-        Window.partitionBy("source", "range").orderBy("key", "doc_id", "size")
+        Window.partitionBy("source", "range").orderBy("key", "doc_id", "size", *carried)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     picked = (F.col("rest") > 0.5) & (upto - F.col("size") / 2 <= F.col("rest")) & (F.col("passes") < most)
     return joined.select("doc_id", "size", "source_size", "target",
-                         (F.col("passes") + picked.cast("long")).alias("times"))
+                         (F.col("passes") + picked.cast("long")).alias("times"), *carried)
 
 
-def sized(docs: DataFrame) -> DataFrame:
-    """The columns that :func:`mix_sources` needs, from documents."""
+def sized(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The columns that :func:`mix_sources` needs, from documents, and the ``carried`` ones."""
     return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                       text_weight(F.col("text")).alias("weight"))
+                       text_weight(F.col("text")).alias("weight"), *carried)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
