@@ -1,4 +1,4 @@
-"""Exact removal of long passages that occur more than once, by prefix doubling.
+"""Exact removal of long passages that occur more than once, by ranks of synchronised positions.
 
 Every byte goes that lies in a string of ``LENGTH`` bytes which also starts anywhere else in
 the corpus. Ranking all positions, as a suffix array does, would move many times the corpus,
@@ -6,10 +6,11 @@ so ranks are kept for synchronised positions only: of the grams inside each wind
 ``LENGTH`` bytes the one with the least hash is its anchor. Equal windows have equal anchors
 at equal places, and about one position in sixty is one.
 
-Positions with equal ranks are then extended at growing offsets. Ranks of unique grams are
-dropped first; anchors whose whole surroundings agree are repeated throughout; the rest, at
-the ends of repeated passages, are told apart by the 1, 2, 4, ... bytes before the anchor until
-they are unique or a full window agrees. Ranks are 64-bit fingerprints of the strings.
+Ranks of unique grams are dropped first; anchors whose whole surroundings agree are repeated
+throughout. The rest, at the ends of repeated passages, are grouped by the stretch that their
+windows share, and stretches that occur once are dropped. Windows are then compared whole: within
+a task for small groups, and by counts over all tasks for stretches that very many documents
+share. Ranks are 64-bit fingerprints of the strings.
 
 Null texts are empty. Texts shorter than ``LENGTH`` lose nothing. Repeated rows repeat each
 other's text. Matches never cross documents.
@@ -30,6 +31,7 @@ from gridspark.llm.tables import read, saved
 
 LENGTH = 200
 GRAM = 50
+GROUP_BYTES = 1 << 24  # fingerprints of a shared stretch that one task compares
 
 _MULTIPLIER = 0xD6E8FEB86659FD93
 _UP, _DOWN = np.uint64(_MULTIPLIER), np.uint64(pow(_MULTIPLIER, -1, 1 << 64))
@@ -133,6 +135,20 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(window[np.append(runs[1:], len(window)) - 1].astype(np.int32))], ["doc", "first", "last"])
 
 
+def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each window with its fingerprint."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1 << 12):
+            part = batch.slice(at, 1 << 12)
+            windows = part["windows"].to_pylist()
+            counts = np.array([len(x) // 8 for x in windows])
+            which = np.repeat(np.arange(len(windows)), counts)
+            place = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts) + part["first"].to_numpy()[which]
+            yield pa.RecordBatch.from_arrays(
+                [part["doc"].take(pa.array(which)), pa.array(place.astype(np.int32)),
+                 pa.array(np.frombuffer(b"".join(windows), dtype=np.int64))], ["doc", "first", "whole"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the bytes under their repeated windows."""
     for batch in batches:
@@ -173,10 +189,19 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
         return rows.groupBy("doc").agg(F.collect_list(F.struct(*fields)).alias(name))
 
     ends = listed(kinds.join(several, "gram").select("one.*"), "open", "at", "first", "last")
-    extended = (keyed.select("doc", "text").join(ends, "doc").select("doc", "text", "open")
-                .mapInArrow(_extended, "shared long, doc long, first int, windows binary")
-                .repartition("shared").sortWithinPartitions("shared"))
-    partly = extended.mapInArrow(_matched, "doc long, first int, last int")
+    extended = saved(keyed.select("doc", "text").join(ends, "doc").select("doc", "text", "open")
+                     .mapInArrow(_extended, "shared long, doc long, first int, windows binary"), "extended")
+    sizes = saved(extended.groupBy("shared").agg(F.count("*").alias("times"), F.sum(F.length("windows")).alias("bytes"))
+                  .filter("times > 1").select("shared", "bytes"), "shared-stretches")
+    small = extended.join(sizes.filter(F.col("bytes") <= GROUP_BYTES).select("shared"), "shared")
+    partly = (small.repartition("shared").sortWithinPartitions("shared")
+              .mapInArrow(_matched, "doc long, first int, last int"))
+    large = sizes.filter(F.col("bytes") > GROUP_BYTES).select("shared")
+    if not large.isEmpty():
+        windows = saved(extended.join(F.broadcast(large), "shared").select("doc", "first", "windows")
+                        .mapInArrow(_single, "doc long, first int, whole long"), "windows")
+        again = saved(windows.groupBy("whole").count().filter("count > 1").select("whole"), "repeated-windows")
+        partly = partly.unionByName(windows.join(again, "whole").select("doc", "first", F.col("first").alias("last")))
     runs = saved(listed(throughout.unionByName(partly), "runs", "first", "last"), "repeated-runs")
     return (keyed.join(runs, "doc", "left").select("doc_id", "text", "runs")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_spans long, kept binary"))
