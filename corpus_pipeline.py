@@ -27,9 +27,9 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id."""
+    """One document of each group that shares 80 of 100 shingles, that with the smallest id."""
     rows = numbered(docs)
-    groups = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), similar=(80, 100))
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
             .groupBy("component_id").agg(F.min_by("row", first).alias("row")))

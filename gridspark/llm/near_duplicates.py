@@ -99,17 +99,17 @@ def leaves(sets: DataFrame) -> DataFrame:
     return found
 
 
-def _candidates(table: pa.RecordBatch, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _candidates(table: pa.RecordBatch, starts: np.ndarray, similar: tuple[int, int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs of a node that may reach the threshold and met in no earlier tree, with agreement."""
     sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, HASHES)
     sizes = table["n_shingles"].to_numpy()
     trees = table["tree"].to_numpy()
     nodes = np.array(table["nodes"].to_pylist(), dtype=np.int64).reshape(-1, TREES)
     ids = table["doc_id"].to_numpy()
-    share = SIMILAR[0] / SIMILAR[1]
+    share = similar[0] / similar[1]
     least = HASHES * share - 4.2 * np.sqrt(HASHES * share * (1 - share))
     for i, j in pairs_within(starts):
-        near = np.minimum(sizes[i], sizes[j]) * SIMILAR[1] >= np.maximum(sizes[i], sizes[j]) * SIMILAR[0]
+        near = np.minimum(sizes[i], sizes[j]) * similar[1] >= np.maximum(sizes[i], sizes[j]) * similar[0]
         i, j = i[near], j[near]
         agree = (sketch[i] == sketch[j]).sum(axis=1)
         near = (agree >= least) & (ids[i] != ids[j])
@@ -119,39 +119,39 @@ def _candidates(table: pa.RecordBatch, starts: np.ndarray) -> Iterator[tuple[np.
         yield i[new], j[new], agree[new]
 
 
-def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _promising(batches: Iterator[pa.RecordBatch], similar: tuple[int, int]) -> Iterator[pa.RecordBatch]:
     """The members of nodes that have a pair to check."""
     for table, starts in whole_groups(batches, "node"):
         wanted = np.zeros(table.num_rows, dtype=bool)
-        for i, j, _ in _candidates(table, starts):
+        for i, j, _ in _candidates(table, starts, similar):
             wanted[i] = wanted[j] = True
         if wanted.any():
             yield table.filter(pa.array(wanted))
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirmed(batches: Iterator[pa.RecordBatch], similar: tuple[int, int]) -> Iterator[pa.RecordBatch]:
     """Links ``(a, b)`` that join what the node's confirmed pairs connect."""
     for table, starts in whole_groups(batches, "node"):
         own = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["shingles"]]
         forest = Forest()
-        found = [np.concatenate(x) for x in zip(*_candidates(table, starts))]
+        found = [np.concatenate(x) for x in zip(*_candidates(table, starts, similar))]
         if not found:
             continue
         order = np.argsort(-found[2], kind="stable")
         for i, j in zip(found[0][order].tolist(), found[1][order].tolist()):
             if forest.find(i) != forest.find(j):
                 shared = len(np.intersect1d(own[i], own[j], assume_unique=True))
-                if shared * SIMILAR[1] >= (len(own[i]) + len(own[j]) - shared) * SIMILAR[0]:
+                if shared * similar[1] >= (len(own[i]) + len(own[j]) - shared) * similar[0]:
                     forest.join(i, j)
         rows, leaders = forest.links()
         yield pa.RecordBatch.from_arrays([table["doc_id"].take(pa.array(rows, pa.int64())),
                                           table["doc_id"].take(pa.array(leaders, pa.int64()))], ["a", "b"])
 
 
-def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, similar: tuple[int, int] = SIMILAR) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every document.
 
-    Two documents link when at least 85 of 100 shingles in either are in both. A component is
+    Two documents link when at least ``similar``, 85 of 100, shingles in either are in both. A component is
     named after its smallest id, and that document is the one to keep.
     """
     sketched = saved(sketches(docs, width), "sketches")
@@ -163,7 +163,7 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("tree") == t, F.col("node"))), F.lit(0)) for t in range(TREES))).alias("nodes"))
         .join(sets.select("doc_id", "n_shingles", "set_a", F.unhex(F.array_join(low_bytes, "")).alias("sketch")), "doc_id"))
     members = found.distinct().join(met, "doc_id").repartition("node").sortWithinPartitions("node")
-    promising = saved(members.mapInArrow(_promising, members.schema), "promising")
+    promising = saved(members.mapInArrow(lambda batches: _promising(batches, similar), members.schema), "promising")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +175,7 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     full = saved(docs.select("doc_id", "text").join(wanted, "doc_id")
                  .mapInArrow(shingled, "doc_id long, shingles binary"), "full-sets")
     checked = promising.join(full, "doc_id").repartition("node").sortWithinPartitions("node")
-    named = components(checked.mapInArrow(_confirmed, "a long, b long")).withColumnRenamed("id", "doc_id")
+    named = components(checked.mapInArrow(lambda batches: _confirmed(batches, similar), "a long, b long")).withColumnRenamed("id", "doc_id")
     groups = saved(sets.join(named, "doc_id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")), "groups")
     return (sketched.select("doc_id", "n_shingles", "set_a", "set_b")
