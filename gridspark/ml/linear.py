@@ -81,6 +81,47 @@ def tsqr(df: DataFrame, features: Sequence[str], target: str) -> np.ndarray:
     return np.linalg.qr(stacked, mode="r")
 
 
+def tsqr_cells(df: DataFrame, features: Sequence[str], target: str, cell: str) -> dict[str, np.ndarray]:
+    """The factor of :func:`tsqr` for each value of the text column ``cell``, all in one pass.
+
+    A sample made of several cells has the factor of their factors, so all folds of a
+    cross-validation follow from one pass. Cells are few: one for each fold or block.
+    """
+    cols, width = [*features, target], len(features) + 2
+
+    def factor(batches):
+        found: dict[str, np.ndarray] = {}
+        for b in batches:
+            for name, part in b.groupby(cell):
+                a = np.hstack([np.ones((len(part), 1)), part[cols].to_numpy(dtype=float)])
+                found[name] = np.linalg.qr(np.vstack([found[name], a]) if name in found else a, mode="r")
+        for name, r in found.items():
+            yield pd.DataFrame({cell: name, "vals": list(r)})
+
+    def combine(batches):
+        found: dict[str, np.ndarray] = {}
+        for b in batches:
+            for name, part in b.groupby(cell):
+                a = np.stack(part["vals"].to_numpy())
+                found[name] = np.linalg.qr(np.vstack([found[name], a]) if name in found else a, mode="r")
+        for name, r in found.items():
+            yield pd.DataFrame({cell: name, "vals": list(r)})
+
+    schema = f"`{cell}` string, vals array<double>"
+    parts = (df.select(*[F.col(c).cast("double").alias(c) for c in cols], cell).mapInPandas(factor, schema)
+             .repartition(cell).mapInPandas(combine, schema).collect())
+    found: dict[str, list] = {}
+    for part in parts:
+        found.setdefault(part[cell], []).append(part["vals"])
+    return {name: joined_factor([np.array(rows)], width) for name, rows in found.items()}
+
+
+def joined_factor(factors: Sequence[np.ndarray], width: int) -> np.ndarray:
+    """The factor of all rows behind ``factors``, as a square matrix."""
+    r = np.linalg.qr(np.vstack(factors), mode="r") if factors else np.zeros((0, width))
+    return np.vstack([r, np.zeros((width - len(r), width))])
+
+
 @dataclass
 class LinearFit:
     """Least-squares fit with intercept; ``coef[0]`` is the intercept."""
@@ -94,8 +135,12 @@ class LinearFit:
 
 def ols(df: DataFrame, features: Sequence[str], target: str) -> LinearFit:
     """Minimum-norm least squares; unique fitted values even for dependent features."""
-    r = tsqr(df, features, target)
-    k = len(features) + 1
+    return least_squares(tsqr(df, features, target))
+
+
+def least_squares(r: np.ndarray) -> LinearFit:
+    """The fit of :func:`ols` from the factor of its rows."""
+    k = len(r) - 1
     rx, z = r[:k, :k], r[:k, k]
     u, s, vt = np.linalg.svd(rx)
     keep = s > RANK_TOLERANCE * (s[0] if s.size else 0.0)
@@ -103,11 +148,16 @@ def ols(df: DataFrame, features: Sequence[str], target: str) -> LinearFit:
     coef = vt[keep].T @ ((u[:, keep].T @ z) / s[keep])
     # Residual sum of squares: what R's last diagonal and the dropped directions leave.
     sse = float(r[k, k] ** 2 + np.sum((u[:, ~keep].T @ z) ** 2))
-    n = df.count()
+    n = _rows(r)
     lev = vt[keep].T / s[keep]
     return LinearFit(coef=coef, rank=rank, n=n, sse=sse, lev=lev)
 
 
+def _rows(r: np.ndarray) -> int:
+    """Rows behind a factor: its first column comes from a column of ones."""
+    return round(float(r[0, 0] ** 2))
+
+
 def linear_predict(df: DataFrame, features: Sequence[str], coef: np.ndarray,
                    name: str = "prediction") -> DataFrame:
     """``coef[0] + x . coef[1:]`` as a column expression (stays in codegen)."""
@@ -145,11 +195,9 @@ class BayesRidgeFit:
     iterations: int
 
 
-def _centered_gram(df: DataFrame, features: Sequence[str], target: str):
-    """X'X, X'y, y'y of the centred data and the means, from one TSQR pass."""
-    r = tsqr(df, features, target)
-    k = len(features) + 1
-    n = df.count()
+def _centered_gram(r: np.ndarray):
+    """X'X, X'y, y'y of the centred data and the means, from the factor of the rows."""
+    k, n = len(r) - 1, _rows(r)
     # [1, X, y]'[1, X, y] = R'R; centre it with the first row (the column sums).
     g = r.T @ r
     sums = g[0, 1:]
@@ -159,15 +207,25 @@ def _centered_gram(df: DataFrame, features: Sequence[str], target: str):
     return xtx, xty, yty, means[:k - 1], means[k - 1], n
 
 
-def bayesian_ridge(df: DataFrame, features: Sequence[str], target: str, max_iter: int = 300,
-                   tol: float = 1e-3, a1: float = 1e-6, a2: float = 1e-6, l1: float = 1e-6,
-                   l2: float = 1e-6) -> BayesRidgeFit:
+def bayesian_ridge(df: DataFrame, features: Sequence[str], target: str) -> BayesRidgeFit:
+    """Ridge regression that sets its own penalty, see :func:`evidence`."""
+    return evidence(tsqr(df, features, target))
+
+
+def evidence(r: np.ndarray, max_iter: int = 300, tol: float = 1e-3, a1: float = 1e-6, a2: float = 1e-6,
+             l1: float = 1e-6, l2: float = 1e-6) -> BayesRidgeFit:
     """Weight-prior precision ``lam`` and noise precision ``alpha`` by evidence updates.
 
-    Features are centred on the rows given; the intercept restores the means. Updates run
-    on the eigen-decomposition of the small X'X, so each iteration is O(p^2).
+    Features are centred and scaled on the rows given, since one prior serves the weights of all;
+    the coefficients are for the features as they are. Updates run on the eigen-decomposition of
+    the small X'X, so each iteration is O(p^2).
     """
-    xtx, xty, yty, xmean, ymean, n = _centered_gram(df, features, target)
+    xtx, xty, yty, xmean, ymean, n = _centered_gram(r)
+    spread = np.sqrt(np.clip(np.diag(xtx), 0.0, None) / max(n, 1))
+    # What is left of a constant feature after centring is rounding error.
+    spread[spread <= 1e-9 * np.abs(xmean)] = np.inf
+    spread[spread == 0] = np.inf
+    xtx, xty = xtx / np.outer(spread, spread), xty / spread
     p = xtx.shape[0]
     eig, vec = np.linalg.eigh(xtx)
     eig = np.clip(eig, 0.0, None)
@@ -188,6 +246,7 @@ def bayesian_ridge(df: DataFrame, features: Sequence[str], target: str, max_iter
         coef = coef_new
         if done:
             break
+    coef = coef / spread
     intercept = ymean - float(xmean @ coef)
     return BayesRidgeFit(coef=np.concatenate([[intercept], coef]), alpha=alpha, lam=lam,
                          iterations=it)

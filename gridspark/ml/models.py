@@ -1,19 +1,9 @@
 """Regressor presets for the battery-output model and a uniform fit/predict interface.
 
-Tree ensembles are Spark ML estimators (distributed histogram-based tree growth);
-least-squares models are the TSQR-based fits of :mod:`gridspark.ml.linear`; penalised
-linear models are Spark ML ``LinearRegression`` with penalties scaled to match the
-usual objective definitions. Every model maps a feature table to the same table plus
-a ``prediction`` column, so validation and stacking treat them alike.
-
-Settings without a Spark counterpart (noted per preset):
-
-* Leaf-wise growth with 149 leaves becomes depth-wise growth to depth 7, the greatest
-  depth that stays within 149 leaves; rows per leaf stay at 71.
-* The leaf-wise preset's minimum split gain is an absolute gain (it grows with node
-  size) while Spark's ``minInfoGain`` is a per-row variance reduction, so it is set to 0.
-* L1/L2 leaf penalties are not available for Spark trees and are not applied.
-* Feature fractions are drawn per split in Spark rather than per tree.
+Tree ensembles are those of :mod:`gridspark.ml.ensembles`; least-squares models are the
+TSQR-based fits of :mod:`gridspark.ml.linear`; penalised linear models are Spark ML
+``LinearRegression`` with penalties scaled to match the usual objective definitions. Every model
+maps a feature table to the same table plus a ``prediction`` column, so stacking treats them alike.
 """
 
 from __future__ import annotations
@@ -22,68 +12,35 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.ml.ensembles import Preset, TreeModel
 from gridspark.ml.linear import bayesian_ridge, linear_predict, ols
+from gridspark.ml.trees import Growth
 
 SEED = 123
 TARGET = "battery_output"
 
+KEY = "utc_settlement_datetime"
+
 # Tuned leaf-wise boosting preset of the battery model.
-LEAFWISE = dict(n_trees=299, learning_rate=0.025770968863290385, num_leaves=149,
-                min_rows_per_leaf=71, min_split_gain=0.04263967056800268,
-                feature_fraction=0.5073337434152808, row_fraction=1.0,
-                l1=1.4572034433187538e-07, l2=7.524019133093036e-06)
+LEAFWISE = Preset(trees=299, learning_rate=0.025770968863290385, feature_fraction=0.5073337434152808,
+                  growth=Growth(leaves=149, min_rows=71, min_gain=0.04263967056800268,
+                                l1=1.4572034433187538e-07, l2=7.524019133093036e-06), seed=SEED)
 # Tuned depth-wise boosting preset.
-DEPTHWISE = dict(n_trees=270, learning_rate=0.07885051584357601, max_depth=7,
-                 min_child_weight=2, row_fraction=0.7157796582340025,
-                 feature_fraction=0.7152711949378981, l2=5.793719570818451)
-# Forest preset: 100 fully grown trees on bootstrap samples.
-FOREST = dict(n_trees=100)
+DEPTHWISE = Preset(trees=270, learning_rate=0.07885051584357601, feature_fraction=0.7152711949378981,
+                   row_fraction=0.7157796582340025, growth=Growth(depth=7, min_weight=2, l2=5.793719570818451), seed=SEED)
+# Fully grown trees on bootstrap samples.
+FOREST = Preset(trees=100, seed=SEED)
+TREE_PRESETS = {"gbt_leafwise": LEAFWISE, "gbt_depthwise": DEPTHWISE, "random_forest": FOREST}
 HUBER_EPSILON = 1.35
 
 BASE_MODELS = ("gbt_leafwise", "gbt_depthwise", "bayesian_ridge", "random_forest", "linear")
 ALL_MODELS = BASE_MODELS + ("ridge", "lasso", "elastic_net", "huber")
 
 
-def _depth_for_leaves(leaves: int) -> int:
-    """The greatest depth whose full tree has at most ``leaves`` leaves."""
-    return max(1, leaves.bit_length() - 1)
-
-
-def gbt_leafwise(n_trees: int | None = None, weight_col: str | None = None,
-                 **overrides) -> GBTRegressor:
-    p = {**LEAFWISE, **overrides}
-    est = GBTRegressor(
-        labelCol=TARGET, featuresCol="features", maxIter=n_trees or p["n_trees"],
-        stepSize=p["learning_rate"], maxDepth=_depth_for_leaves(p["num_leaves"]),
-        minInstancesPerNode=p["min_rows_per_leaf"], minInfoGain=0.0,
-        featureSubsetStrategy=str(p["feature_fraction"]), subsamplingRate=p["row_fraction"],
-        maxBins=64, seed=SEED)
-    if weight_col:
-        est = est.setWeightCol(weight_col)
-    return est
-
-
-def gbt_depthwise() -> GBTRegressor:
-    p = DEPTHWISE
-    return GBTRegressor(
-        labelCol=TARGET, featuresCol="features", maxIter=p["n_trees"], stepSize=p["learning_rate"],
-        maxDepth=p["max_depth"], minInstancesPerNode=p["min_child_weight"],
-        subsamplingRate=p["row_fraction"], featureSubsetStrategy=str(p["feature_fraction"]),
-        maxBins=64, seed=SEED)
-
-
-def random_forest() -> RandomForestRegressor:
-    # Spark caps depth at 30; leaves of one row are allowed, as for fully grown trees.
-    return RandomForestRegressor(
-        labelCol=TARGET, featuresCol="features", numTrees=FOREST["n_trees"], maxDepth=30,
-        minInstancesPerNode=1, featureSubsetStrategy="all", bootstrap=True, maxBins=64,
-        seed=SEED)
-
-
 def penalised(kind: str, n_rows: int) -> LinearRegression:
     """Ridge (squared penalty 1 on the sum of squared errors), lasso and elastic net
     (penalty 1 on the mean, as half mean squared error + penalty) and Huber (threshold
@@ -103,15 +60,6 @@ def penalised(kind: str, n_rows: int) -> LinearRegression:
     raise ValueError(kind)
 
 
-# A boosted fit runs several short jobs a tree, so small tables go in few partitions.
-ROWS_PER_TASK = 20_000
-
-
-def compact(df: DataFrame, n_rows: int) -> DataFrame:
-    """The rows in at most one partition for each 20,000 of them, in their stored order."""
-    return df.coalesce(-(-n_rows // ROWS_PER_TASK))
-
-
 def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features",
                            handleInvalid="keep").transform(df)
@@ -123,6 +71,7 @@ class Fitted:
     name: str
     features: list[str]
     model: object = None
+    trees: TreeModel | None = None
     coef: object = None
     constant: float | None = None
     extra: dict = field(default_factory=dict)
@@ -132,46 +81,24 @@ class Fitted:
             return df.withColumn(name, F.lit(float(self.constant)))
         if self.coef is not None:
             return linear_predict(df, self.features, self.coef, name)
+        if self.trees is not None:
+            return self.trees.predict(df, name)
         scored = self.model.transform(assemble(df, self.features))
         return scored.drop("features").withColumnRenamed("prediction", name) \
             if name != "prediction" else scored.drop("features")
 
 
-def fit_leafwise(train: DataFrame, features: Sequence[str], params: dict,
-                 weight_col: str | None = None, name: str = "gbt_leafwise") -> Fitted:
-    """The leaf-wise booster with ``params`` overriding the preset (tuning, boosting)."""
-    features = list(features)
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg(TARGET).alias("m")).first()
-    if int(stats["n"]) < 2:
-        return Fitted(name, features, constant=float(stats["m"]) if stats["m"] is not None else 0.0)
-    est = gbt_leafwise(weight_col=weight_col, **params)
-    cols = [*features, TARGET] + ([weight_col] if weight_col else [])
-    return Fitted(name, features, model=est.fit(assemble(compact(train.select(*cols), int(stats["n"])), features)))
-
-
 def fit(name: str, train: DataFrame, features: Sequence[str], target: str = TARGET) -> Fitted:
-    """Fit one named model on ``train``. Fewer than two rows give the mean (or 0)."""
+    """Fit one named model on ``train``. Linear models of no rows give 0."""
     features = list(features)
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg(target).alias("m")).first()
-    n, mean = int(stats["n"]), stats["m"]
-    if n < 2:
-        return Fitted(name, features, constant=float(mean) if mean is not None else 0.0)
+    if name in TREE_PRESETS:
+        return Fitted(name, features, trees=TreeModel.fit(train, features, TREE_PRESETS[name], KEY, target))
     if name == "linear":
         return Fitted(name, features, coef=ols(train, features, target).coef)
     if name == "bayesian_ridge":
         return Fitted(name, features, coef=bayesian_ridge(train, features, target).coef)
-    if name == "gbt_leafwise":
-        est = gbt_leafwise()
-    elif name == "gbt_depthwise":
-        est = gbt_depthwise()
-    elif name == "random_forest":
-        est = random_forest()
-    elif name in ("ridge", "lasso", "elastic_net", "huber"):
-        est = penalised(name, n)
-    else:
-        raise ValueError(f"unknown model {name}")
-    model = est.fit(assemble(compact(train.select(*features, target), n), features))
-    out = Fitted(name, features, model=model)
-    if hasattr(model, "coefficients"):
-        out.extra["coefficients"] = model.coefficients.toArray()
-    return out
+    n = train.count()
+    if not n:
+        return Fitted(name, features, constant=0.0)
+    model = penalised(name, n).fit(assemble(train.select(*features, target), features))
+    return Fitted(name, features, model=model, extra={"coefficients": model.coefficients.toArray()})

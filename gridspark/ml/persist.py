@@ -5,15 +5,12 @@ from __future__ import annotations
 import json
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import SparkSession
 
+from gridspark.ml.ensembles import TreeModel
 from gridspark.ml.models import Fitted
 
-_SPARK_MODELS = {"GBTRegressionModel": GBTRegressionModel,
-                 "RandomForestRegressionModel": RandomForestRegressionModel,
-                 "LinearRegressionModel": LinearRegressionModel}
-
 
 def save_fitted(spark: SparkSession, fitted: Fitted, path: str) -> None:
     meta = {"name": fitted.name, "features": fitted.features}
@@ -21,8 +18,11 @@ def save_fitted(spark: SparkSession, fitted: Fitted, path: str) -> None:
         meta.update(kind="constant", constant=fitted.constant)
     elif fitted.coef is not None:
         meta.update(kind="coef", coef=[float(x) for x in fitted.coef])
+    elif fitted.trees is not None:
+        meta.update(kind="trees")
+        fitted.trees.save(spark, f"{path}/trees")
     else:
-        meta.update(kind="spark", cls=type(fitted.model).__name__)
+        meta.update(kind="spark")
         fitted.model.write().overwrite().save(f"{path}/model")
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
 
@@ -33,5 +33,6 @@ def load_fitted(spark: SparkSession, path: str) -> Fitted:
         return Fitted(meta["name"], meta["features"], constant=meta["constant"])
     if meta["kind"] == "coef":
         return Fitted(meta["name"], meta["features"], coef=np.array(meta["coef"]))
-    model = _SPARK_MODELS[meta["cls"]].load(f"{path}/model")
-    return Fitted(meta["name"], meta["features"], model=model)
+    if meta["kind"] == "trees":
+        return Fitted(meta["name"], meta["features"], trees=TreeModel.load(spark, f"{path}/trees", meta["features"]))
+    return Fitted(meta["name"], meta["features"], model=LinearRegressionModel.load(f"{path}/model"))

@@ -1,20 +1,24 @@
 """Random parameter search and AdaBoost.R2 boosting for the leaf-wise booster.
 
 Both score candidates by the mean validation MAE of the shuffled folds used for model
-validation; the per-fold fits of all candidates are independent and run concurrently.
+validation. Candidates share one binned copy of the rows, and all folds of a candidate grow side
+by side. Finished trials are written to a table, so that a stopped search goes on where it ended.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridspark.ml import models as M
 from gridspark.ml import validation as V
+from gridspark.ml.ensembles import BinnedRows, Preset
+from gridspark.operators.upsert import path_exists
+from gridspark.session import fresh_dir
 
 TRIALS = 100
 CV_FOLDS = 6
@@ -22,124 +26,72 @@ CV_FOLDS = 6
 RANGES = dict(n_trees=(10, 300), learning_rate=(1e-3, 0.5), num_leaves=(2, 256),
               min_rows_per_leaf=(1, 100), feature_fraction=(0.4, 1.0))
 BOOST_ROUNDS = 10
-PARAM_KEYS = ("n_trees", "learning_rate", "num_leaves", "min_rows_per_leaf", "feature_fraction")
+#: Trials of one job, in task slots: what a stopped search can lose.
+SLOTS_PER_JOB = 4
+TRIAL_TABLE = "trial int, params string, mae double"
 
 
-def draw_trials(n: int = TRIALS, seed: int = V.SEED) -> list[dict]:
+def draw_trials(n: int = TRIALS, seed: int = V.SEED) -> list[Preset]:
+    """Seeded random presets from :data:`RANGES`; what is not searched stays as in the leaf-wise preset."""
     rng = np.random.RandomState(seed)
     out = []
     for _ in range(n):
-        lo, hi = np.log(RANGES["learning_rate"][0]), np.log(RANGES["learning_rate"][1])
-        out.append({
-            "n_trees": int(rng.randint(RANGES["n_trees"][0], RANGES["n_trees"][1] + 1)),
-            "learning_rate": float(np.exp(rng.uniform(lo, hi))),
-            "num_leaves": int(rng.randint(RANGES["num_leaves"][0], RANGES["num_leaves"][1] + 1)),
-            "min_rows_per_leaf": int(rng.randint(RANGES["min_rows_per_leaf"][0], RANGES["min_rows_per_leaf"][1] + 1)),
-            "feature_fraction": float(rng.uniform(*RANGES["feature_fraction"])),
-        })
+        trees = int(rng.randint(RANGES["n_trees"][0], RANGES["n_trees"][1] + 1))
+        rate = float(np.exp(rng.uniform(*np.log(RANGES["learning_rate"]))))
+        leaves = int(rng.randint(RANGES["num_leaves"][0], RANGES["num_leaves"][1] + 1))
+        rows = int(rng.randint(RANGES["min_rows_per_leaf"][0], RANGES["min_rows_per_leaf"][1] + 1))
+        share = float(rng.uniform(*RANGES["feature_fraction"]))
+        out.append(replace(M.LEAFWISE, trees=trees, learning_rate=rate, feature_fraction=share,
+                           growth=replace(M.LEAFWISE.growth, leaves=leaves, min_rows=rows)))
     return out
 
 
-def params_text(p: dict) -> str:
-    return ", ".join(f"{k}={p[k]}" for k in PARAM_KEYS)
-
-
-def _fold_mae(folded: DataFrame, features: Sequence[str], params: dict, f: int) -> float | None:
-    fitted = M.fit_leafwise(folded.where(F.col("fold") != f), features, params)
-    return V.scores(fitted.predict(folded.where(F.col("fold") == f)))["mae"]
-
-
-def _mean(values) -> float | None:
-    vals = [v for v in values if v is not None]
-    return float(np.mean(vals)) if vals else None
-
-
-def tune(train: DataFrame, features: Sequence[str], trials: int = TRIALS) -> list[dict]:
-    """Incumbent (trial 0) and seeded random trials with their mean validation MAE."""
-    incumbent = {k: M.LEAFWISE[k] for k in PARAM_KEYS}
-    candidates = [incumbent] + draw_trials(trials)
-    folded = V.shuffled_folds(train, CV_FOLDS).checkpoint()
-    tasks = [(lambda p=p, f=f: _fold_mae(folded, features, p, f))
-             for p in candidates for f in range(1, CV_FOLDS + 1)]
-    maes = V.run_parallel(tasks)
-    rows = []
-    for i, p in enumerate(candidates):
-        rows.append({"trial": i, "params": params_text(p), "mae": _mean(maes[i * CV_FOLDS:(i + 1) * CV_FOLDS]),
-                     "_params": p})
-    best = min(rows, key=lambda r: (float("inf") if r["mae"] is None else r["mae"], r["trial"]))
-    for r in rows:
-        r["chosen"] = r is best
-    return rows
-
-
-# ---------------------------------------------------------------------------
-# AdaBoost.R2 (Drucker 1997)
-# ---------------------------------------------------------------------------
-
-def adaboost_r2(train: DataFrame, features: Sequence[str], params: dict,
-                rounds: int = BOOST_ROUNDS) -> list[tuple[M.Fitted, float]]:
-    """Estimators and their weights ln(1/beta), fitted on reweighted rows with the
-    linear loss; stops early when the weighted loss reaches one half."""
-    n = train.count()
-    data = train.withColumn("_w", F.lit(1.0 / max(n, 1))).checkpoint()
-    ensemble = []
-    for _ in range(rounds):
-        fitted = M.fit_leafwise(data, features, params, weight_col="_w")
-        scored = fitted.predict(data).withColumn("_err", F.abs(F.col(M.TARGET) - F.col("prediction")))
-        worst = scored.agg(F.max("_err")).first()[0] or 0.0
-        if worst <= 0:
-            ensemble.append((fitted, 1.0))
-            break
-        scored = scored.withColumn("_loss", F.col("_err") / F.lit(worst))
-        avg_loss = scored.agg(F.sum(F.col("_w") * F.col("_loss")) / F.sum("_w")).first()[0]
-        if avg_loss >= 0.5:
-            if not ensemble:
-                ensemble.append((fitted, 1.0))
-            break
-        beta = avg_loss / (1 - avg_loss)
-        ensemble.append((fitted, float(np.log(1 / beta)) if beta > 0 else 1.0))
-        if beta <= 0:
-            break
-        updated = scored.withColumn("_w", F.col("_w") * F.pow(F.lit(beta), 1 - F.col("_loss")))
-        total = updated.agg(F.sum("_w")).first()[0]
-        data = updated.withColumn("_w", F.col("_w") / F.lit(total)).drop("prediction", "_err", "_loss").checkpoint()
-    return ensemble
-
-
-def weighted_median_predict(df: DataFrame, ensemble, name: str = "prediction") -> DataFrame:
-    """Per row, the weighted median of the estimators' predictions."""
-    cols = []
-    out = df
-    for i, (fitted, _) in enumerate(ensemble):
-        out = fitted.predict(out, f"_p{i}")
-        cols.append(f"_p{i}")
-    weights = np.array([w for _, w in ensemble], dtype=float)
-
-    def run(batches):
-        for b in batches:
-            preds = b[cols].to_numpy(dtype=float)
-            order = np.argsort(preds, axis=1)
-            sorted_p = np.take_along_axis(preds, order, axis=1)
-            cum = np.cumsum(weights[order], axis=1)
-            idx = np.argmax(cum >= 0.5 * cum[:, -1:], axis=1)
-            yield b.drop(columns=cols).assign(**{name: sorted_p[np.arange(len(b)), idx]})
-
-    schema = T.StructType([f for f in out.schema.fields if f.name not in cols] +
-                          [T.StructField(name, T.DoubleType())])
-    return out.mapInPandas(run, schema)
-
-
-def boost_compare(train: DataFrame, features: Sequence[str], params: dict) -> list[dict]:
-    """Mean validation MAE of the original and the boosted model over the CV folds."""
-    folded = V.shuffled_folds(train, CV_FOLDS).checkpoint()
-
-    def boosted_fold(f):
-        ens = adaboost_r2(folded.where(F.col("fold") != f), features, params)
-        return V.scores(weighted_median_predict(folded.where(F.col("fold") == f), ens))["mae"]
-
-    orig = V.run_parallel([(lambda f=f: _fold_mae(folded, features, params, f)) for f in range(1, CV_FOLDS + 1)])
-    boost = V.run_parallel([(lambda f=f: boosted_fold(f)) for f in range(1, CV_FOLDS + 1)])
-    o, b = _mean(orig), _mean(boost)
+def params_text(p: Preset) -> str:
+    return (f"n_trees={p.trees}, learning_rate={p.learning_rate}, num_leaves={p.growth.leaves}, "
+            f"min_rows_per_leaf={p.growth.min_rows}, feature_fraction={p.feature_fraction}")
+
+
+def fold_rows(train: DataFrame, features: Sequence[str]) -> BinnedRows:
+    """The rows with one sample for each fold of the cross-validation, without that fold."""
+    folded = V.shuffled_folds(train, CV_FOLDS)
+    return BinnedRows(folded, features, [F.col("fold") != f for f in range(1, CV_FOLDS + 1)], V.TIME, M.TARGET)
+
+
+def fold_mae(rows: BinnedRows, presets: Sequence[Preset]) -> DataFrame:
+    """``fit, mae``: mean over the folds of each preset's error on rows it has not seen."""
+    found = V.sample_scores(rows.predictions(presets), "fit").where("part = 'validation'")
+    return found.groupBy("fit").agg(F.aggregate(F.sort_array(F.collect_list("mae")), F.lit(0.0), lambda a, b: a + b,
+                                                lambda total: total / F.lit(CV_FOLDS)).alias("mae"))
+
+
+def tune(train: DataFrame, features: Sequence[str], trials: int = TRIALS, table: str | None = None) -> list[dict]:
+    """Incumbent (trial 0) and seeded random trials with their mean validation MAE.
+
+    ``table`` is the folder of the trial table. Trials found there are not run again.
+    """
+    spark = train.sparkSession
+    table = table or fresh_dir(spark, "trials")
+    candidates = [M.LEAFWISE, *draw_trials(trials)]
+    step = SLOTS_PER_JOB * spark.sparkContext.defaultParallelism
+    rows, found = None, {}
+    for start in range(0, len(candidates), step):
+        group, path = candidates[start:start + step], f"{table}/{start}-{start + step}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            rows = rows or fold_rows(train, features)
+            texts = F.array(*[F.lit(params_text(p)) for p in group])
+            (fold_mae(rows, group).select((F.col("fit") + start).alias("trial"), F.element_at(texts, F.col("fit") + 1).alias("params"), "mae")
+             .coalesce(1).write.mode("overwrite").parquet(path))
+        found |= {r["trial"]: r["mae"] for r in spark.read.schema(TRIAL_TABLE).parquet(path).collect()}
+    out = [{"trial": i, "params": params_text(p), "mae": found.get(i), "_preset": p} for i, p in enumerate(candidates)]
+    best = min(out, key=lambda r: (float("inf") if r["mae"] is None else r["mae"], r["trial"]))
+    return [{**r, "chosen": r is best} for r in out]
+
+
+def boost_compare(train: DataFrame, features: Sequence[str], preset: Preset, rounds: int = BOOST_ROUNDS) -> list[dict]:
+    """Mean validation MAE of a preset and of its AdaBoost.R2 version over the CV folds."""
+    found = fold_mae(fold_rows(train, features), [preset, replace(preset, rounds=rounds)])
+    mae = {r["fit"]: r["mae"] for r in found.collect()}
+    o, b = mae.get(0), mae.get(1)
     boosted_wins = b is not None and (o is None or b < o)
     return [{"variant": "original", "mae": o, "chosen": not boosted_wins},
             {"variant": "boosted", "mae": b, "chosen": boosted_wins}]

@@ -291,7 +291,7 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top features by the random forest's share of impurity reduction."""
     _, feats, train, _ = _split_rows(spark, data_dir)
     fitted = M.fit("random_forest", train, feats)
-    imp = fitted.model.featureImportances.toArray() if fitted.model is not None else np.zeros(len(feats))
+    imp = fitted.trees.importance()
     ranked = sorted(zip(feats, imp), key=lambda t: (-t[1], t[0]))[:TOP_FEATURES]
     return _frame(spark, [{"rank": i + 1, "column_name": c, "importance": float(v)}
                           for i, (c, v) in enumerate(ranked)], "rank int, column_name string, importance double")
@@ -305,7 +305,7 @@ def feature_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     _, feats, train, _ = _split_rows(spark, data_dir)
     fitted = M.fit("gbt_leafwise", train, feats)
-    imp = fitted.model.featureImportances.toArray() if fitted.model is not None else np.zeros(len(feats))
+    imp = fitted.trees.importance()
     rows = [{"kind": "importance", "column_name": c, "grid_value": None, "value": float(v)}
             for c, v in zip(feats, imp)]
     out = _frame(spark, rows, "kind string, column_name string, grid_value double, value double")
@@ -326,45 +326,38 @@ def feature_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf-wise model on nested seeded samples of the training side."""
     _, feats, train, holdout = _split_rows(spark, data_dir)
-    sample_u = V.unit_hash(F.concat(F.lit("sample "), F.col(TIME).cast("string")), V.SEED)
-    train = train.withColumn("_u", sample_u).cache()
-
-    def one(frac):
-        part = train.where(F.col("_u") < frac) if frac < 1.0 else train
-        fitted = M.fit("gbt_leafwise", part, feats)
-        trn = V.scores(fitted.predict(part))
-        hld = V.scores(fitted.predict(holdout))
-        return {"fraction": frac, "n_train": trn["n"] or part.count(), "train_mae": trn["mae"],
-                "holdout_mae": hld["mae"]}
-
-    rows = V.run_parallel([(lambda f=f: one(f)) for f in LEARNING_FRACTIONS])
-    train.unpersist()
-    return _frame(spark, rows, "fraction double, n_train bigint, train_mae double, holdout_mae double")
+    u = V.unit_hash(F.concat(F.lit("sample "), F.col(TIME).cast("string")), V.SEED)
+    rows = train.withColumn("_u", u).unionByName(holdout.withColumn("_u", F.lit(None).cast("double")))
+    samples = [F.col("_u") < fraction if fraction < 1 else F.col("_u").isNotNull() for fraction in LEARNING_FRACTIONS]
+    found = V.predictions(["gbt_leafwise"], rows, feats, samples).join(
+        holdout.select(F.col(TIME).alias("key"), F.lit(True).alias("held")), "key", "left")
+    e = F.abs(F.col("y") - F.col("prediction"))
+    fraction = F.element_at(F.array(*map(F.lit, LEARNING_FRACTIONS)), F.col("sample") + 1)
+    return found.groupBy(fraction.alias("fraction")).agg(
+        F.count_if(F.col("weight") > 0).alias("n_train"), F.avg(F.when(F.col("weight") > 0, e)).alias("train_mae"),
+        F.avg(F.when(F.col("held"), e)).alias("holdout_mae"))
 
 
 # ---------------------------------------------------------------------------
 # Validation, comparison, stacking and scoring
 # ---------------------------------------------------------------------------
 
-SCORE_SCHEMA = "model string, fold int, part string, n bigint, mae double, mse double, rmse double, r2 double"
-
-
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-fold shuffled cross-validation scores of the five base models."""
     _, feats, train, _ = _split_rows(spark, data_dir)
-    return _frame(spark, V.cross_validate(M.BASE_MODELS, train, feats, 6), SCORE_SCHEMA)
+    return V.cross_validate(M.BASE_MODELS, train, feats, 6)
 
 
 def cross_validate_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward-chaining validation of the five base models over six time blocks."""
     rows = model_rows(spark, data_dir)
-    return _frame(spark, V.forward_validate(M.BASE_MODELS, rows, _features(rows), 6), SCORE_SCHEMA)
+    return V.forward_validate(M.BASE_MODELS, rows, _features(rows), 6)
 
 
 def compare_models(spark: SparkSession, data_dir: str, keep: int = 7) -> DataFrame:
     """Nine candidate regressors ranked by 6-fold cross-validated MAE; the best seven."""
     _, feats, train, _ = _split_rows(spark, data_dir)
-    scores = _frame(spark, V.cross_validate(M.ALL_MODELS, train, feats, 6), SCORE_SCHEMA)
+    scores = V.cross_validate(M.ALL_MODELS, train, feats, 6)
     means = scores.where("part = 'validation'").groupBy("model").agg(
         *[F.avg(c).alias(c) for c in ("mae", "mse", "rmse", "r2")])
     w = Window.orderBy(F.asc_nulls_last("mae"), "model")
@@ -473,7 +466,7 @@ def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from gridspark.ml.search import tune
 
     _, feats, train, _ = _split_rows(spark, data_dir)
-    rows = [{k: v for k, v in r.items() if k != "_params"} for r in tune(train, feats)]
+    rows = [{k: v for k, v in r.items() if k != "_preset"} for r in tune(train, feats)]
     return _frame(spark, rows, "trial int, params string, mae double, chosen boolean")
 
 
@@ -482,7 +475,7 @@ def boost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from gridspark.ml.search import boost_compare, tune
 
     _, feats, train, _ = _split_rows(spark, data_dir)
-    chosen = next(r for r in tune(train, feats) if r["chosen"])["_params"]
+    chosen = next(r for r in tune(train, feats) if r["chosen"])["_preset"]
     return _frame(spark, boost_compare(train, feats, chosen), "variant string, mae double, chosen boolean")
 
 

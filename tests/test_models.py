@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gridspark.ml import models as M
 from gridspark.ml import validation as V
 from gridspark.ml.linear import bayesian_ridge, leverage, ols
-from gridspark.ml.search import weighted_median_predict
 
 TIME, TARGET = "utc_settlement_datetime", "battery_output"
 
@@ -94,12 +93,6 @@ def test_power_transform_grid_matches_numpy(spark):
         assert r["y"] == pytest.approx(want, rel=1e-9, abs=1e-12)
 
 
-def test_weighted_median(spark):
-    df = spark.createDataFrame([(1.0,)], "x double")
-    ens = [(M.Fitted("a", ["x"], constant=c), w) for c, w in [(1.0, 0.2), (5.0, 0.5), (3.0, 0.4)]]
-    assert weighted_median_predict(df, ens).first()["prediction"] == 3.0
-
-
 def test_leafwise_preset_beats_mean_on_planted_signal(spark):
     df = V.holdout_side(_frame(spark, 1800, seed=21, noise=0.05))
     train, hold = df.where("split = 'train'").drop("split"), df.where("split = 'holdout'").drop("split")
