@@ -25,6 +25,7 @@ WHOLE_NUMBER_PATTERN = r"^\d+$"
 ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
 # Spreadsheet serial days count from this date (serial 44470 is 2021-10-01).
 SPREADSHEET_EPOCH = "1899-12-30"
+LAST_SPREADSHEET_DAY = 2_958_465
 
 
 def _part(col: Column, pattern: str, idx: int) -> Column:
@@ -90,10 +91,9 @@ def day_first_or_serial_date(text: Column) -> Column:
         F.to_date(_make_ntz(_part(t, p, 3), _part(t, p, 2), _part(t, p, 1),
                             F.lit(0), F.lit(0), F.lit(0))),
     )
-    serial = F.when(
-        t.rlike(WHOLE_NUMBER_PATTERN) & (F.length(t) <= 7),
-        F.date_add(F.lit(SPREADSHEET_EPOCH).cast("date"), t.try_cast("int")),
-    )
+    days = F.when(t.rlike(WHOLE_NUMBER_PATTERN), t.try_cast("int"))
+    # Numbers beyond the year 9999 are no dates.
+    serial = F.when(days <= LAST_SPREADSHEET_DAY, F.date_add(F.lit(SPREADSHEET_EPOCH).cast("date"), days))
     return F.coalesce(dated, serial)
 
 

@@ -90,7 +90,7 @@ def classify_readings(raw: DataFrame) -> DataFrame:
 
 
 def run_validate_frequency(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Write ``out_dir/checked`` partitioned by outcome and report the counts.
+    """Write ``out_dir/checked`` partitioned by outcome, and the counts to ``out_dir/counts``.
 
     ``outcome=valid`` holds the readings table, ``outcome=reject`` the quarantined
     records with every source column and their reason, ``outcome=repeat`` the repeats.
@@ -102,8 +102,9 @@ def run_validate_frequency(spark: SparkSession, data_dir: str, out_dir: str) ->
         *raw.columns, F.col("dtm_ts").alias("dtm_parsed"),
         F.col("f_exact").cast("double").alias("f_value"), "reason", "outcome")
     classified.write.mode("errorifexists").partitionBy("outcome").parquet(f"{out_dir}/checked")
-    counts = {r["outcome"]: r["n"] for r in spark.read.parquet(f"{out_dir}/checked")
-              .groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+    (spark.read.parquet(f"{out_dir}/checked").groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
+     .coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/counts"))
+    counts = {r["outcome"]: r["n"] for r in spark.read.parquet(f"{out_dir}/counts").collect()}
     return {k: int(counts.get(k, 0)) for k in ("valid", "repeat", "reject")}
 
 

@@ -180,9 +180,10 @@ def unit_quantity_map(latest: DataFrame, feed: DataFrame) -> DataFrame:
         raise ValueError(f"unit ids collide after cleaning: {[r['unit'] for r in clashes]}")
     units = F.sort_array(F.collect_set("unit"))
     zeros = ids.agg(F.map_from_arrays(units, F.transform(units, lambda _: F.lit(0.0))).alias("_zeros"))
-    per_period = named.groupBy("local_datetime").agg(
-        F.map_from_entries(F.collect_list(
-            F.struct("unit", F.coalesce("quantity", F.lit(0.0)).alias("q")))).alias("_m"))
+    # When the clocks go back, a unit has two periods with one local time: they are added up.
+    summed = named.groupBy("local_datetime", "unit").agg(F.sum(F.coalesce("quantity", F.lit(0.0))).alias("q"))
+    per_period = summed.groupBy("local_datetime").agg(
+        F.map_from_entries(F.collect_list(F.struct("unit", "q"))).alias("_m"))
     filled = F.map_zip_with("_zeros", "_m", lambda k, z, q: F.coalesce(q, z))
     return per_period.join(F.broadcast(zeros)).select("local_datetime", filled.alias("unit_quantity"))
 

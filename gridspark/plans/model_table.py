@@ -96,14 +96,18 @@ def merge_sources(spark: SparkSession, data_dir: str, auction: bool = True,
 
 
 def with_lag_features(merged: DataFrame) -> DataFrame:
-    """Lag, rolling and difference features over each split's complete rows in time order."""
+    """Lag, rolling and difference features over the complete rows in time order.
+
+    Training and test rows are one series: the last training rows fill the frames of the first
+    test rows, which otherwise would have no features for a day.
+    """
     features = _feature_order(merged)
     complete = merged.na.drop("any", subset=features).where((F.col("split") == "test") | F.col(TARGET).isNotNull())
-    return row_frame_features(complete, ["split"], [TIME], LAG_INPUTS, MODEL_LAG_SPEC)
+    return row_frame_features(complete, [], [TIME], LAG_INPUTS, MODEL_LAG_SPEC)
 
 
-def _featured(spark: SparkSession, data_dir: str, merged: DataFrame | None = None) -> DataFrame:
-    merged = merge_sources(spark, data_dir) if merged is None else merged
+def _featured(spark: SparkSession, data_dir: str, merged: DataFrame) -> DataFrame:
+    """All rows with their features; see :func:`complete_training_rows` for those of training alone."""
     feats = bt.with_datetime_features(merged, TIME, bt.holiday_dates(spark, data_dir))
     return with_lag_features(feats.withColumn("in_dx", bt.period_flag(F.col(TIME))))
 
@@ -116,7 +120,9 @@ def _feature_order(df: DataFrame) -> list[str]:
 def complete_training_rows(spark: SparkSession, data_dir: str,
                            merged: DataFrame | None = None) -> DataFrame:
     """Training half-hours whose features and target are all present."""
-    featured = _featured(spark, data_dir, merged).where(F.col("split") == "train")
+    # Nothing comes before the training rows, so the test rows can be left out from the start.
+    merged = merge_sources(spark, data_dir) if merged is None else merged
+    featured = _featured(spark, data_dir, merged.where(F.col("split") == "train"))
     cols = _feature_order(featured)
     return featured.select(TIME, *cols, TARGET).na.drop("any")
 
@@ -174,7 +180,8 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def test_features(spark: SparkSession, data_dir: str, merged: DataFrame | None = None) -> DataFrame:
     """Test-range rows with complete features, carrying the base table ``id``."""
-    featured = _featured(spark, data_dir, merged).where(F.col("split") == "test")
+    featured = _featured(spark, data_dir, merge_sources(spark, data_dir) if merged is None else merged)
+    featured = featured.where(F.col("split") == "test")
     cols = _feature_order(featured)
     return featured.select("id", TIME, *cols).na.drop("any")
 

@@ -79,6 +79,19 @@ def normalise_header(name: str) -> str:
     return HEADER_ALIASES.get(snake, snake)
 
 
+def distinct_headers(header: list[str]) -> list[str]:
+    """Normalised names of a file's columns, each different: empty ones are called ``column``, and
+    equal ones but the first are numbered from 2."""
+    names: list[str] = []
+    for name in (normalise_header(h) or "column" for h in header):
+        number, unique = 1, name
+        while unique in names:
+            number += 1
+            unique = f"{name}_{number}"
+        names.append(unique)
+    return names
+
+
 def _first_record(content: bytes, encoding: str, sep: str) -> tuple[list[str] | None, str]:
     """The header record and the file's line separator (CRLF or LF)."""
     try:
@@ -121,7 +134,7 @@ def _classify(batches):
             if not header or len(header) < 2:
                 out.append((path, None, None, None, "undecodable or no header"))
             else:
-                out.append((path, enc, "|".join(normalise_header(h) for h in header), line_sep, None))
+                out.append((path, enc, "|".join(distinct_headers(header)), line_sep, None))
         yield pd.DataFrame(out, columns=["path", "encoding", "header", "line_sep", "reason"])
 
 

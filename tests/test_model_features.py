@@ -50,3 +50,13 @@ def test_derived_statistics_equal_direct_ones(spark, sf0001):
     got = derived.orderBy("meter_id", "dtm").toPandas()
     names = want.columns[2:]
     assert len(want) and np.allclose(got[names].astype(float), want[names].astype(float), atol=1e-9, equal_nan=True)
+
+
+def test_first_test_rows_look_back_on_training_rows(spark):
+    rows = [(i, "train" if i < 50 else "test", START + dt.timedelta(minutes=30 * i), 1.0 if i < 50 else None, *[float(i)] * len(LAG_INPUTS))
+            for i in range(55)]
+    merged = spark.createDataFrame(rows, "id long, split string, utc_settlement_datetime timestamp_ntz, "
+                                   "battery_output double, " + ", ".join(f"{c} double" for c in LAG_INPUTS))
+    got = {r["id"]: r for r in with_lag_features(merged).collect()}
+    c = LAG_INPUTS[0]
+    assert got[50][f"{c}_daily_sum_lag24h"] == sum(range(3, 51)) and got[50][f"{c}_lag30m"] == 49

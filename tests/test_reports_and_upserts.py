@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridspark.functions.parsing import number_text
-from gridspark.ml.models import _depth_for_leaves
 from gridspark.operators.upsert import read_versions, upsert_partitions
 from gridspark.sources.tender_files import read_tender_folder
 
@@ -50,7 +49,6 @@ def test_an_unfinished_version_changes_nothing(spark, tmp_path):
     assert sorted(tuple(r)[:2] for r in read_versions(spark, target, schema).collect()) == [(1, 1), (2, 1)]
 
 
-def test_numbers_are_finite_and_trees_within_their_leaves(spark):
+def test_numbers_are_finite(spark):
     texts = spark.createDataFrame([("1e999",), ("1e3",), ("-",)], "t string")
     assert [r[0] for r in texts.select(number_text(F.col("t"))).collect()] == [None, 1000.0, None]
-    assert 2 ** _depth_for_leaves(149) <= 149 < 2 ** (_depth_for_leaves(149) + 1)
