@@ -80,11 +80,14 @@ def leaves(sets: DataFrame) -> DataFrame:
         if large.isEmpty():
             break
         if depth == 1:
-            active = active.join(large, "node").drop("members").join(sets.select("doc_id", "minwise"), "doc_id")
+            # A branch only has to differ where the minwise hashes do, so a byte of each is carried on.
+            path = F.transform(F.sequence(F.lit(1), F.lit(DEPTH)), lambda d: F.pmod(
+                F.get("minwise", ((F.col("tree") + TREES * d + F.floor(d / 6)) % HASHES).cast("int")), F.lit(256)).cast("short"))
+            active = (active.join(large, "node").drop("members").join(sets.select("doc_id", "minwise"), "doc_id")
+                      .select("doc_id", "tree", "node", path.alias("path")))
         else:
             active = active.join(large, "node").drop("members")
-        branch = F.get("minwise", (F.col("tree") + TREES * depth + depth // 6) % HASHES)
-        active = saved(active.withColumn("node", F.xxhash64("node", branch)), "branches")
+        active = saved(active.withColumn("node", F.xxhash64("node", F.get("path", F.lit(depth - 1)))), "branches")
     else:
         # Documents that agree on every branch: blocks of them, each with the node's first one.
         whole = saved(active.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("members"))

@@ -15,6 +15,10 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+#: Folders that :func:`saved` has made in this process.
+written: list[str] = []
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint location and read back.
 
@@ -23,9 +27,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
+    written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release(spark: SparkSession, start: int, stop: int) -> None:
+    """Delete the tables number ``start`` up to ``stop`` of :data:`written`.
+
+    For jobs of several steps, once the result of a step is written: nothing that was built on
+    those tables can be read afterwards.
+    """
+    for folder in written[start:stop]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def word_count(text: Column) -> Column:
     """Words of a text: runs of characters other than space and 0x09-0x0D; null has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
