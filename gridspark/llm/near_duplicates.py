@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.llm.components import components
@@ -29,6 +29,7 @@ HASHES = 64  # minwise hashes per document: the paths' branches and the sketch f
 TREES = 12
 DEPTH = 24  # branchings after which a node's documents agree almost entirely
 NODE = 512  # documents compared exhaustively
+SLOTS = 1 << 20  # bounds the table that says which texts to move
 SIMILAR = (85, 100)  # shared over all shingles, as a fraction
 
 _MULTIPLIERS = np.random.default_rng(3).integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -151,6 +152,10 @@ def _confirmed(batches: Iterator[pa.RecordBatch], similar: tuple[int, int]) -> I
                                           table["doc_id"].take(pa.array(leaders, pa.int64()))], ["a", "b"])
 
 
+def _slot(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(SLOTS))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, similar: tuple[int, int] = SIMILAR) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every document.
 
@@ -175,7 +180,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, similar: tuple[int, int] =
                     yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, 1), pa.array([own.tobytes()])], ["doc_id", "shingles"])
 
     wanted = promising.select("doc_id", "set_a").distinct()
-    full = saved(docs.select("doc_id", "text").join(wanted, "doc_id")
+    # Most texts are dropped where they lie: only those move whose id falls into a slot of a wanted one.
+    slots = F.broadcast(wanted.select(_slot(F.col("doc_id")).alias("slot")).distinct())
+    near = docs.select("doc_id", "text").withColumn("slot", _slot(F.col("doc_id"))).join(slots, "slot", "left_semi").drop("slot")
+    full = saved(near.join(wanted, "doc_id")
                  .mapInArrow(shingled, "doc_id long, shingles binary"), "full-sets")
     checked = promising.join(full, "doc_id").repartition("node").sortWithinPartitions("node")
     named = components(checked.mapInArrow(lambda batches: _confirmed(batches, similar), "a long, b long")).withColumnRenamed("id", "doc_id")
