@@ -21,7 +21,7 @@ from gridspark.llm.tables import read
 ROUNDS = 8
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}+[A-Za-z]{2,24}"
-SECRET = r"(?<!\w)(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9_\-]{8,128}+"
+SECRET = r"(?<!\w)(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9_\-+/.=~]{7,}[A-Za-z0-9_\-=]"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 DATE = r"(?<![\d/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\d/-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
@@ -84,7 +84,7 @@ def _email(found: Column, key: str) -> Column:
 def _secret(found: Column, key: str) -> Column:
     label = F.regexp_extract(found, r"^\w+\s*[=:]\s*[\"']?", 0)
     value = F.substring(found, F.length(label) + 1, F.length(found))
-    return F.concat(label, F.substring(F.repeat(_digest(key, F.lit("secret"), value), 2), F.lit(1), F.length(value)))
+    return F.concat(label, F.substring(F.repeat(_digest(key, F.lit("secret"), value), F.ceil(F.length(value) / 64).cast("int")), F.lit(1), F.length(value)))
 
 
 def _address(found: Column, key: str) -> Column:
