@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.plans import base_tables as bt
@@ -33,6 +33,7 @@ from gridspark.sources.tables import read_table, table_path
 
 TARGET = "battery_output"
 TIME = "utc_settlement_datetime"
+LOCAL_ZONE = "Europe/London"  # clock of metered generation and day-ahead prices
 AUCTION_COLUMNS = ("cleared_volume_dcl", "clearing_price_dcl", "cleared_volume_dch",
                    "clearing_price_dch")
 # Inputs of the lag and rolling features, as configured for the battery model.
@@ -72,6 +73,32 @@ def merge_prepared(base: DataFrame, freq: DataFrame, auction: DataFrame) -> Data
     return merged.na.fill(0.0, list(AUCTION_COLUMNS))
 
 
+def local_time(utc: Column) -> Column:
+    """The local clock at a zone-free UTC time."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), utc)
+
+
+def join_generation(merged: DataFrame, generation: DataFrame) -> DataFrame:
+    """Adds ``unit_quantity`` of the half-hour on the local clock.
+
+    When the clocks go back, an hour of local time comes twice and ``generation`` holds the sum of
+    both; each of the two gets half of it.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    local, utc = local_time(F.col(TIME)), F.col(TIME)
+    twice = (local_time(utc - hour) == local) | (local_time(utc + hour) == local)
+    joined = merged.withColumn("_local", local).join(
+        generation.select(F.col("local_datetime").alias("_local"), "unit_quantity"), "_local", "left")
+    halved = F.transform_values("unit_quantity", lambda _, quantity: quantity / 2)
+    return joined.withColumn("unit_quantity", F.when(twice, halved).otherwise(F.col("unit_quantity"))).drop("_local")
+
+
+def join_day_ahead(merged: DataFrame, prices: DataFrame) -> DataFrame:
+    """Adds ``day_ahead_price`` of the half-hour on the local clock."""
+    named = prices.select(F.col("date_time").alias("_local"), F.col("value").alias("day_ahead_price"))
+    return merged.withColumn("_local", local_time(F.col(TIME))).join(named, "_local", "left").drop("_local")
+
+
 def merge_sources(spark: SparkSession, data_dir: str, auction: bool = True,
                   generation: bool = False, day_ahead: bool = False) -> DataFrame:
     """Base rows of both tables joined with the chosen sources; nothing dropped.
@@ -80,18 +107,15 @@ def merge_sources(spark: SparkSession, data_dir: str, auction: bool = True,
     columns, ``battery_output`` (NULL on test rows), the frequency features and EFA
     counters (NULL where the feed has no data), and the auction columns (0 where absent or
     not asked for). ``generation`` adds ``unit_quantity`` (metered output by unit) and
-    ``day_ahead`` adds ``day_ahead_price``, both NULL where absent.
+    ``day_ahead`` adds ``day_ahead_price``, both NULL where absent. Those two are kept by local time.
     """
     prices = half_hourly_auction(auction_rows(spark, data_dir))
     merged = merge_prepared(bt.pruned_base(spark, data_dir), frequency_model_features(spark, data_dir),
                             prices if auction else prices.limit(0))
     if generation:
-        merged = merged.join(prepare_generation(spark, data_dir).withColumnRenamed("local_datetime", TIME),
-                             TIME, "left")
+        merged = join_generation(merged, prepare_generation(spark, data_dir))
     if day_ahead:
-        hourly = half_hourly_day_ahead(read_table(spark, data_dir, "day_ahead_prices"))
-        merged = merged.join(hourly.select(F.col("date_time").alias(TIME), F.col("value").alias("day_ahead_price")),
-                             TIME, "left")
+        merged = join_day_ahead(merged, half_hourly_day_ahead(read_table(spark, data_dir, "day_ahead_prices")))
     return merged
 
 
