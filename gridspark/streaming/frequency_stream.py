@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridspark.functions import dispatch as D
-from gridspark.operators.timeseries import epoch_seconds, floor_time, from_epoch_seconds
+from gridspark.operators.timeseries import epoch_seconds, from_epoch_seconds
 from gridspark.operators.upsert import path_exists
 from gridspark.plans.frequency import check_readings
 from gridspark.sources.tables import FREQ_READINGS
@@ -48,6 +48,11 @@ def read_landed(spark: SparkSession, landing: str, files_per_trigger: int = 1) -
             .parquet(landing))
 
 
+def spread_records(landed: DataFrame) -> DataFrame:
+    """Deal records over all tasks before they are parsed; a landed file may be one task's share."""
+    return landed.repartition("reading_id")
+
+
 # ---------------------------------------------------------------------------
 # Ingest: exactly one row per valid reading
 # ---------------------------------------------------------------------------
@@ -155,7 +160,9 @@ def _close_bins(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         return
     merged = pd.concat(frames, ignore_index=True).sort_values("rid").drop_duplicates("sec")
     state.update(tuple(merged[c].tolist() for c in _STATE_COLS))
-    state.setTimeoutTimestamp(int((bin_s + BIN_SECONDS + ALLOWED_LATENESS_MINUTES * 60) * 1000))
+    deadline = int((bin_s + BIN_SECONDS + ALLOWED_LATENESS_MINUTES * 60) * 1000)
+    # Where the arrival clock went back, the deadline may have passed: close with the next batch.
+    state.setTimeoutTimestamp(max(deadline, state.getCurrentWatermarkMs() + 1))
 
 
 def dispatch_stream(source: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -167,24 +174,24 @@ def dispatch_stream(source: DataFrame) -> tuple[DataFrame, DataFrame]:
     advancing event time; records that do not count simply carry no half-hour. Records
     with a NULL ``meter_id`` are end-of-feed markers that only advance event time.
     """
-    arrivals = source.withColumn(
+    arrivals = spread_records(source).withColumn(
         "arrival", F.timestamp_seconds(epoch_seconds(F.col("received_at")))
     ).withWatermark("arrival", WATERMARK_DELAY)
-    checked = check_readings(arrivals)
-    ok = F.col("reason").isNull() & F.col("meter_id").isNotNull()
-    d = D.deviation(F.col("f_exact"))
-    bin_start = floor_time(F.col("dtm_ts"))
-    deadline = F.timestamp_add("MINUTE", F.lit(30 + ALLOWED_LATENESS_MINUTES), bin_start)
-    on_time = ok & (F.col("received_at") <= deadline)
+    checked = check_readings(arrivals).withColumn("sec", epoch_seconds(F.col("dtm_ts")))
+    # A row made by a generator: a later filter would otherwise be moved before the parsing and
+    # repeat it for every use of a parsed value.
+    parsed = checked.select("meter_id", "arrival", F.inline(F.array(F.struct(
+        (F.col("reason").isNull() & F.col("meter_id").isNotNull()).alias("ok"), "received_at", "sec",
+        (F.col("sec") - F.pmod("sec", F.lit(BIN_SECONDS))).alias("bin"),
+        F.col("reading_id").alias("rid"), D.deviation(F.col("f_exact")).alias("d")))))
+    deadline = from_epoch_seconds(F.col("bin") + BIN_SECONDS + ALLOWED_LATENESS_MINUTES * 60)
+    on_time = F.col("ok") & (F.col("received_at") <= deadline)
     # Records that do not count are spread over negative pseudo-bins (ignored by the
     # state function) so one meter's junk or late records never form a single group.
-    spread = -(F.pmod(F.col("reading_id"), F.lit(NON_COUNTING_SPREAD)) + 1)
-    staged = checked.select(
-        "meter_id", "arrival",
-        F.when(on_time, epoch_seconds(bin_start)).otherwise(F.coalesce(spread, F.lit(-1))).alias("bin_s"),
-        epoch_seconds(F.col("dtm_ts")).alias("sec"), F.col("reading_id").alias("rid"),
-        D.curve("ffr", d).alias("ffr"), D.curve("dcl", d).alias("dcl"),
-        D.curve("dch", d).alias("dch"), ok.alias("ok"), on_time.alias("on_time"))
+    spread = -(F.pmod(F.col("rid"), F.lit(NON_COUNTING_SPREAD)) + 1)
+    staged = parsed.select(
+        "meter_id", "arrival", F.when(on_time, F.col("bin")).otherwise(F.coalesce(spread, F.lit(-1))).alias("bin_s"),
+        "sec", "rid", *[D.curve(s, F.col("d")).alias(s) for s in ("ffr", "dcl", "dch")], "ok", on_time.alias("on_time"))
     bins = staged.groupBy("meter_id", "bin_s").applyInPandasWithState(
         _close_bins, _BIN_OUT, _BIN_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     final = bins.select(
