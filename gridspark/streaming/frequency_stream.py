@@ -57,33 +57,38 @@ def spread_records(landed: DataFrame) -> DataFrame:
 # Ingest: exactly one row per valid reading
 # ---------------------------------------------------------------------------
 
+# Files that a batch adds to a day of the readings table, at most.
+FILES_PER_DAY = 4
+
+
 def _ingest_batch(out_dir: str):
     readings = f"{out_dir}/readings"
     rejects = f"{out_dir}/rejects"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checked = check_readings(batch)
+        # Kept, so that each record is parsed once for both tables.
+        checked = check_readings(spread_records(batch)).persist()
+        valid = checked.where(F.col("reason").isNull())
+        days = [r[0] for r in valid.select(F.to_date("dtm_ts")).distinct().collect()]
         (checked.where(F.col("reason").isNotNull())
          .select(*FREQ_READINGS.fieldNames(), "reason", F.lit(batch_id).alias("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(rejects))
-        first = (checked.where(F.col("reason").isNull())
-                 .groupBy("meter_id", F.col("dtm_ts").alias("dtm"))
-                 .agg(F.min("reading_id").alias("reading_id"),
-                      F.min_by("f_exact", "reading_id").alias("f_exact"))
-                 .select("reading_id", "meter_id", "dtm",
-                         F.col("f_exact").cast("double").alias("f"),
-                         F.to_date("dtm").alias("day")))
-        first = first.persist()
-        days = [r[0] for r in first.select("day").distinct().collect()]
-        new = first
+        new = (valid.groupBy("meter_id", F.col("dtm_ts").alias("dtm"))
+               .agg(F.min("reading_id").alias("reading_id"),
+                    F.min_by("f_exact", "reading_id").alias("f_exact"))
+               .select("reading_id", "meter_id", "dtm",
+                       F.col("f_exact").cast("double").alias("f"),
+                       F.to_date("dtm").alias("day")))
         if days and path_exists(spark, readings):
             stored = (spark.read.schema(READINGS_TABLE).parquet(readings)
                       .where(F.col("day").isin(days)).select("meter_id", "dtm"))
-            new = first.join(stored, ["meter_id", "dtm"], "left_anti")
-        new.write.mode("append").partitionBy("day").parquet(readings)
-        first.unpersist()
+            new = new.join(stored, ["meter_id", "dtm"], "left_anti")
+        # Few files a day: otherwise every task adds one to each day, and later batches read them all.
+        share = F.pmod(F.xxhash64("meter_id", "dtm"), F.lit(FILES_PER_DAY))
+        new.repartition("day", share).write.mode("append").partitionBy("day").parquet(readings)
+        checked.unpersist()
 
     return run
 
