@@ -228,9 +228,13 @@ def late_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
     Late copies of readings that a final half-hour counted are not dropped readings.
     """
-    late = spark.read.parquet(f"{out_dir}/late").select("meter_id", "dtm").distinct()
-    counted = spark.read.parquet(f"{out_dir}/halfhours").select(
-        "meter_id", F.explode("seconds").alias("_second")).select(
-        "meter_id", from_epoch_seconds(F.col("_second")).alias("dtm"))
-    return late.join(counted, ["meter_id", "dtm"], "left_anti").groupBy("meter_id").agg(
+    second = epoch_seconds(F.col("dtm"))
+    late = spark.read.parquet(f"{out_dir}/late").select(
+        "meter_id", (second - F.pmod(second, F.lit(BIN_SECONDS))).alias("bin"), second.alias("second")).distinct()
+    # Only the seconds that came late as well are listed one by one, not all that were counted.
+    bins = late.groupBy("meter_id", "bin").agg(F.collect_list("second").alias("late_seconds"))
+    counted = (spark.read.parquet(f"{out_dir}/halfhours").select("meter_id", second.alias("bin"), "seconds")
+               .join(bins, ["meter_id", "bin"])
+               .select("meter_id", F.explode(F.array_intersect("late_seconds", "seconds")).alias("second")))
+    return late.join(counted, ["meter_id", "second"], "left_anti").groupBy("meter_id").agg(
         F.count(F.lit(1)).alias("late_readings"))
