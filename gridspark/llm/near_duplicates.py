@@ -30,6 +30,7 @@ from gridspark.llm.tables import read, saved
 HASHES = 64  # minwise hashes per document: the paths' branches and the sketch for estimates
 TREES = 12  # grown at a time
 DEPTH = 24  # branchings after which a node's documents agree almost entirely
+STEPS = (4, 12, DEPTH)  # branchings made after each step; most documents part in the first
 NODE = 512  # documents compared exhaustively
 MISSED = 0.001  # chance to miss a pair at the threshold, at most
 SLOTS = 1 << 20  # bounds the table that says which texts to move
@@ -84,24 +85,36 @@ def leaves(sets: DataFrame, share: float) -> tuple[DataFrame, DataFrame | None]:
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
     active = sets.select("doc_id", "known", "minwise", tree.alias("tree")).select(
         "doc_id", "known", "tree", F.xxhash64("tree", F.get("minwise", F.col("tree"))).alias("node"))
-    done, deep = [], []
-    for depth in range(1, DEPTH + 1):
-        sizes = saved(active.groupBy("node").agg(F.count("*").alias("members"), F.min("known").alias("least"), F.max("known").alias("most"))
-                      .filter("least < most").select("node", "members"), "nodes")
-        done.append(active.join(sizes.filter(F.col("members") <= NODE), "node").select("doc_id", "tree", "node"))
-        large = sizes.filter(F.col("members") > NODE)
-        if large.isEmpty():
-            break
-        if depth == 1:
-            # A branch only has to differ where the minwise hashes do, so a byte of each is carried on.
-            path = F.transform(F.sequence(F.lit(1), F.lit(DEPTH)), lambda d: F.pmod(
-                F.get("minwise", ((F.col("tree") + TREES * d + F.floor(d / 6)) % F.size("minwise")).cast("int")), F.lit(256)).cast("short"))
-            active = (active.join(large, "node").drop("members").join(sets.select("doc_id", "minwise"), "doc_id")
-                      .select("doc_id", "known", "tree", "node", path.alias("path")))
-        else:
-            active = active.join(large, "node").drop("members")
-        active = saved(active.withColumn("node", F.xxhash64("node", F.get("path", F.lit(depth - 1)))), "branches")
+    sizes = saved(active.groupBy("node").agg(F.count("*").alias("members"), F.min("known").alias("least"), F.max("known").alias("most"))
+                  .filter("least < most").select("node", "members"), "nodes")
+    done, deep = [active.join(sizes.filter(F.col("members") <= NODE), "node").select("doc_id", "tree", "node")], []
+    large = sizes.filter(F.col("members") > NODE).select("node")
+    if large.isEmpty():
+        return done[0], None
+    # A branch only has to differ where the minwise hashes do, so a byte of each is carried on.
+    path = F.transform(F.sequence(F.lit(1), F.lit(DEPTH)), lambda d: F.pmod(
+        F.get("minwise", ((F.col("tree") + TREES * d + F.floor(d / 6)) % F.size("minwise")).cast("int")), F.lit(256)).cast("short"))
+    active = saved(active.join(large, "node").join(sets.select("doc_id", "minwise"), "doc_id")
+                   .select("doc_id", "known", "tree", "node", path.alias("path")), "branches")
+    for start, stop in zip((0, *STEPS), STEPS):
         deep.append(active.select("doc_id", F.lit(1.0).alias("branchings")))
+        way = [F.col("node")]
+        for level in range(start, stop):
+            way.append(F.xxhash64(way[-1], F.get("path", F.lit(level))))
+        # Documents that take the same way are counted once for all nodes on it.
+        ends = saved(active.groupBy(way[-1].alias("end")).agg(
+            F.first(F.array(*way[1:])).alias("way"), F.count("*").alias("members"), F.min("known").alias("least"), F.max("known").alias("most")), "nodes")
+        passed = ends.select("end", "members", "least", "most", F.posexplode("way").alias("level", "node"))
+        sizes = passed.groupBy("node").agg(F.sum("members").alias("members"), F.min("least").alias("least"), F.max("most").alias("most"))
+        large = F.col("members") > NODE
+        places = (passed.select("end", "level", "node").join(sizes.filter("least < most").select("node", "members"), "node")
+                  .groupBy("end").agg(F.count_if(large).alias("large"), F.min(F.when(~large, F.struct("level", "node"))).alias("leaf")))
+        placed = saved(active.withColumn("end", way[-1]).drop("node").join(places, "end"), "branches")
+        done.append(placed.filter("leaf is not null").select("doc_id", "tree", "leaf.node"))
+        deep.append(placed.select("doc_id", F.least("large", F.lit(stop - start - 1)).cast("double").alias("branchings")))
+        active = placed.filter(F.col("large") == stop - start).select("doc_id", "known", "tree", F.col("end").alias("node"), "path")
+        if active.isEmpty():
+            break
     else:
         # Documents that agree on every branch: blocks of them, each with the node's first one.
         whole = saved(active.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("members"),
@@ -115,8 +128,6 @@ def leaves(sets: DataFrame, share: float) -> tuple[DataFrame, DataFrame | None]:
     found = done[0]
     for more in done[1:]:
         found = found.unionByName(more)
-    if not deep:
-        return found, None
     counted = deep[0]
     for more in deep[1:]:
         counted = counted.unionByName(more)
@@ -224,8 +235,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, similar: tuple[int, int] =
     while True:
         found, deep = leaves(growing, share)
         new = _links(docs, sets, growing, saved(found, "leaves"), width, similar)
-        links = new if links is None else links.unionByName(new)
-        named = components(links).withColumnRenamed("id", "doc_id")
+        if links is None or not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
+            named = components(links).withColumnRenamed("id", "doc_id")
         if deep is None:
             break
         # A pair at the threshold stays together through a tree's usual depth or not; trees that share
