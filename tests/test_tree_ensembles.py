@@ -76,6 +76,32 @@ def test_folds_side_by_side_equal_separate_fits():
         assert np.array_equal(together[i], boost(bins, y, weight[i:i + 1], dice, preset, Shares())[0])
 
 
+def test_folds_of_many_rows_equal_separate_fits():
+    bins, y = rows(3000, 4)
+    weight = (np.random.default_rng(3).integers(0, 4, 3000) != np.arange(4)[:, None]).astype(float)
+    preset = Preset(3, 0.3, growth=Growth(leaves=20, min_rows=5))
+    dice = np.zeros(3000, np.uint64)
+    together = boost(bins, y, weight, dice, preset, Shares())
+    for i in range(4):
+        assert np.array_equal(together[i], boost(bins, y, weight[i:i + 1], dice, preset, Shares())[0])
+
+
+def test_equal_features_are_summed_once(monkeypatch):
+    bins, y = rows(400, 5)
+    widths, plain = [], ensembles.grow
+
+    def growing(bins, *rest):
+        widths.append(bins.shape[1])
+        return plain(bins, *rest)
+
+    monkeypatch.setattr(ensembles, "grow", growing)
+    preset = Preset(4, 0.3, growth=Growth(leaves=6, min_rows=5))
+    weight, dice = np.ones((1, 400)), np.zeros(400, np.uint64)
+    found = boost(np.concatenate([bins, bins[:, ::-1]], axis=1), y, weight, dice, preset, Shares())
+    assert set(widths) == {5}
+    assert np.array_equal(found, boost(bins, y, weight, dice, preset, Shares()))
+
+
 def test_adaboost_equals_a_plain_loop():
     bins, y = rows(250, 4)
     used = np.random.default_rng(5).integers(0, 3, (2, 250)) > 0
