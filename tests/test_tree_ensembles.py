@@ -102,6 +102,13 @@ def test_equal_features_are_summed_once(monkeypatch):
     assert np.array_equal(found, boost(bins, y, weight, dice, preset, Shares()))
 
 
+def test_long_fits_are_shared_by_the_slots():
+    short = Preset(10, 0.1, growth=Growth(leaves=4))
+    long = replace(short, trees=300, growth=Growth(leaves=200))
+    groups = ensembles._grouped([short] * 7 + [long], range(6), 8, False, 1000)
+    assert [(g[0].number, len(g[0].samples)) for g in groups] == [(7, 1)] * 6 + [(n, 6) for n in range(7)]
+
+
 def test_adaboost_equals_a_plain_loop():
     bins, y = rows(250, 4)
     used = np.random.default_rng(5).integers(0, 3, (2, 250)) > 0
