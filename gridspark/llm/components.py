@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.tables import saved
+from gridspark.llm.tables import gathered
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,19 +16,20 @@ def components(links: DataFrame) -> DataFrame:
     to a quarter in each step. Each step is written
     out; its joins see plain tables on both sides, so busy ids can be split.
     """
-    edges = saved(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = gathered(links, "links")
+    edges = gathered(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .distinct(), "links")
     named = None
     while not edges.isEmpty():
-        moves = saved(edges.groupBy("a").agg(F.min("b").alias("to")), "moves")
+        moves = gathered(edges.groupBy("a").agg(F.min("b").alias("to")), "moves")
         for _ in range(2):
             moves = _renamed(moves, "to", moves)
         if named is None:
             ids = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
             named = ids.select("id", F.col("id").alias("component"))
-        named = saved(_renamed(named, "component", moves), "components")
+        named = gathered(_renamed(named, "component", moves), "components")
         left = _renamed(_renamed(edges, "a", moves), "b", moves).filter("a <> b")
-        edges = saved(left.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+        edges = gathered(left.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     if named is None:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component")).limit(0)
     return named

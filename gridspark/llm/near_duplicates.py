@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gridspark.llm.components import components
 from gridspark.llm.groups import Forest, pairs_within, whole_groups
 from gridspark.llm.shingles import shingle_sets
-from gridspark.llm.tables import read, saved
+from gridspark.llm.tables import gathered, read, saved
 
 HASHES = 64  # minwise hashes per document: the paths' branches and the sketch for estimates
 TREES = 12  # grown at a time
@@ -85,7 +85,7 @@ def leaves(sets: DataFrame, share: float) -> tuple[DataFrame, DataFrame | None]:
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
     active = sets.select("doc_id", "known", "minwise", tree.alias("tree")).select(
         "doc_id", "known", "tree", F.xxhash64("tree", F.get("minwise", F.col("tree"))).alias("node"))
-    sizes = saved(active.groupBy("node").agg(F.count("*").alias("members"), F.min("known").alias("least"), F.max("known").alias("most"))
+    sizes = gathered(active.groupBy("node").agg(F.count("*").alias("members"), F.min("known").alias("least"), F.max("known").alias("most"))
                   .filter("least < most").select("node", "members"), "nodes")
     done, deep = [active.join(sizes.filter(F.col("members") <= NODE), "node").select("doc_id", "tree", "node")], []
     large = sizes.filter(F.col("members") > NODE).select("node")
@@ -94,7 +94,7 @@ def leaves(sets: DataFrame, share: float) -> tuple[DataFrame, DataFrame | None]:
     # A branch only has to differ where the minwise hashes do, so a byte of each is carried on.
     path = F.transform(F.sequence(F.lit(1), F.lit(DEPTH)), lambda d: F.pmod(
         F.get("minwise", ((F.col("tree") + TREES * d + F.floor(d / 6)) % F.size("minwise")).cast("int")), F.lit(256)).cast("short"))
-    active = saved(active.join(large, "node").join(sets.select("doc_id", "minwise"), "doc_id")
+    active = gathered(active.join(large, "node").join(sets.select("doc_id", "minwise"), "doc_id")
                    .select("doc_id", "known", "tree", "node", path.alias("path")), "branches")
     for start, stop in zip((0, *STEPS), STEPS):
         deep.append(active.select("doc_id", F.lit(1.0).alias("branchings")))
@@ -102,14 +102,14 @@ def leaves(sets: DataFrame, share: float) -> tuple[DataFrame, DataFrame | None]:
         for level in range(start, stop):
             way.append(F.xxhash64(way[-1], F.get("path", F.lit(level))))
         # Documents that take the same way are counted once for all nodes on it.
-        ends = saved(active.groupBy(way[-1].alias("end")).agg(
+        ends = gathered(active.groupBy(way[-1].alias("end")).agg(
             F.first(F.array(*way[1:])).alias("way"), F.count("*").alias("members"), F.min("known").alias("least"), F.max("known").alias("most")), "nodes")
         passed = ends.select("end", "members", "least", "most", F.posexplode("way").alias("level", "node"))
         sizes = passed.groupBy("node").agg(F.sum("members").alias("members"), F.min("least").alias("least"), F.max("most").alias("most"))
         large = F.col("members") > NODE
         places = (passed.select("end", "level", "node").join(sizes.filter("least < most").select("node", "members"), "node")
                   .groupBy("end").agg(F.count_if(large).alias("large"), F.min(F.when(~large, F.struct("level", "node"))).alias("leaf")))
-        placed = saved(active.withColumn("end", way[-1]).drop("node").join(places, "end"), "branches")
+        placed = gathered(active.withColumn("end", way[-1]).drop("node").join(places, "end"), "branches")
         done.append(placed.filter("leaf is not null").select("doc_id", "tree", "leaf.node"))
         deep.append(placed.select("doc_id", F.least("large", F.lit(stop - start - 1)).cast("double").alias("branchings")))
         active = placed.filter(F.col("large") == stop - start).select("doc_id", "known", "tree", F.col("end").alias("node"), "path")
@@ -117,7 +117,7 @@ def leaves(sets: DataFrame, share: float) -> tuple[DataFrame, DataFrame | None]:
             break
     else:
         # Documents that agree on every branch: blocks of them, each with the node's first one.
-        whole = saved(active.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("members"),
+        whole = gathered(active.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("members"),
                                                  F.min("known").alias("least"), F.max("known").alias("most"))
                       .filter("least < most").drop("least", "most"), "nodes")
         blocks = F.ceil(F.col("members") / (NODE // 2))
@@ -204,7 +204,7 @@ def _links(docs: DataFrame, sets: DataFrame, known: DataFrame, found: DataFrame,
         .join(sets.select("doc_id", "n_shingles", "set_a", F.unhex(F.array_join(low_bytes, "")).alias("sketch")), "doc_id")
         .join(known.select("doc_id", "known"), "doc_id"))
     members = found.distinct().join(met, "doc_id").repartition("node").sortWithinPartitions("node")
-    promising = saved(members.mapInArrow(lambda batches: _promising(batches, similar), members.schema), "promising")
+    promising = gathered(members.mapInArrow(lambda batches: _promising(batches, similar), members.schema), "promising")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,7 +216,7 @@ def _links(docs: DataFrame, sets: DataFrame, known: DataFrame, found: DataFrame,
     full = saved(_texts(docs, wanted).join(wanted, "doc_id")
                  .mapInArrow(shingled, "doc_id long, shingles binary"), "full-sets")
     checked = promising.join(full, "doc_id").repartition("node").sortWithinPartitions("node")
-    return saved(checked.mapInArrow(lambda batches: _confirmed(batches, similar), "a long, b long"), "confirmed")
+    return gathered(checked.mapInArrow(lambda batches: _confirmed(batches, similar), "a long, b long"), "confirmed")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similar: tuple[int, int] = SIMILAR) -> DataFrame:
@@ -234,7 +234,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similar: tuple[int, int] =
     links, seed, hashes = None, 3, HASHES
     while True:
         found, deep = leaves(growing, share)
-        new = _links(docs, sets, growing, saved(found, "leaves"), width, similar)
+        new = _links(docs, sets, growing, gathered(found, "leaves"), width, similar)
         if links is None or not new.isEmpty():
             links = new if links is None else links.unionByName(new)
             named = components(links).withColumnRenamed("id", "doc_id")
@@ -244,14 +244,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, similar: tuple[int, int] =
         # hashes, because there are fewer than branchings, count as fewer trees.
         depth = 1 + F.col("branchings") / TREES
         chance = F.col("before") + F.least(F.lit(float(TREES)), hashes / depth) * F.log(1 - F.pow(F.lit(share), depth))
-        again = saved(growing.drop("minwise", "known").join(deep, "doc_id").withColumn("before", chance).drop("branchings")
+        again = gathered(growing.drop("minwise", "known").join(deep, "doc_id").withColumn("before", chance).drop("branchings")
                       .filter(F.col("before") > log(MISSED)).join(named, "doc_id", "left")
                       .select("doc_id", "set_a", "before", F.coalesce("component", "doc_id").alias("known")), "unsure")
         if again.isEmpty():
             break
         seed, hashes = seed + 1, TREES * (DEPTH + 1) + DEPTH // 6
         fresh = sketches(_texts(docs, again), width, hashes, seed)
-        growing = saved(fresh.select("doc_id", "set_a", "minwise").dropDuplicates(["doc_id", "set_a"])
+        growing = gathered(fresh.select("doc_id", "set_a", "minwise").dropDuplicates(["doc_id", "set_a"])
                         .join(again, ["doc_id", "set_a"]), "fresh-sketches")
     groups = saved(sets.join(named, "doc_id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")), "groups")

@@ -15,6 +15,10 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+#: Bytes on disk up to which one task takes a whole intermediate table.
+SMALL = 2 << 20
+#: Files for each task slot, at most, of tables that may be small.
+FILES = 4
 #: Folders that :func:`saved` has made in this process.
 written: list[str] = []
 
@@ -31,6 +35,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def gathered(df: DataFrame, name: str) -> DataFrame:
+    """:func:`saved` in few files, and with a table of up to :data:`SMALL` bytes read as one partition.
+
+    Small tables are then grouped and joined with each other where they lie. Otherwise every such
+    step costs a task and a file for each shuffle partition, however few rows there are.
+    """
+    table = saved(df.coalesce(FILES * df.sparkSession.sparkContext.defaultParallelism), name)
+    path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(written[-1])
+    size = path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+    return table.coalesce(1) if size <= SMALL else table
+
+
 def release(spark: SparkSession, start: int, stop: int) -> None:
     """Delete the tables number ``start`` up to ``stop`` of :data:`written`.
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from gridspark.llm import (
     components, decontamination, mixing, near_duplicates, pseudonyms, quality, repeated_text,
-    simple8b, token_files, toxicity, url_filter, vector_duplicates,
+    simple8b, tables, token_files, toxicity, url_filter, vector_duplicates,
 )
 
 DOCS = "text string, extra int, doc_id long, source string"
@@ -208,3 +208,13 @@ def test_empty_tables(spark, docs):
 def test_pipeline_stages_keep_columns(spark, sf0001):
     found = corpus_pipeline.run(spark, sf0001)
     assert found.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and found.count() > 0
+
+
+def test_small_tables_are_joined_where_they_lie(spark, monkeypatch):
+    rows = spark.range(1000).repartition(50)
+    small = tables.gathered(rows, "rows")
+    assert small.rdd.getNumPartitions() == 1
+    assert "Exchange hashpartitioning" not in small.groupBy("id").count()._jdf.queryExecution().toString()
+    assert small.agg({"id": "sum"}).first()[0] == 499500
+    monkeypatch.setattr(tables, "SMALL", 0)
+    assert tables.gathered(rows, "rows").rdd.getNumPartitions() > 1
