@@ -104,13 +104,19 @@ def leaves(sets: DataFrame, share: float) -> tuple[DataFrame, DataFrame | None]:
         # Documents that take the same way are counted once for all nodes on it.
         ends = gathered(active.groupBy(way[-1].alias("end")).agg(
             F.first(F.array(*way[1:])).alias("way"), F.count("*").alias("members"), F.min("known").alias("least"), F.max("known").alias("most")), "nodes")
-        passed = ends.select("end", "members", "least", "most", F.posexplode("way").alias("level", "node"))
-        sizes = passed.groupBy("node").agg(F.sum("members").alias("members"), F.min("least").alias("least"), F.max("most").alias("most"))
-        large = F.col("members") > NODE
-        places = (passed.select("end", "level", "node").join(sizes.filter("least < most").select("node", "members"), "node")
-                  .groupBy("end").agg(F.count_if(large).alias("large"), F.min(F.when(~large, F.struct("level", "node"))).alias("leaf")))
+        # A way's end is a node of its own, so only the nodes before it are summed up.
+        shared = F.col("least") < F.col("most")
+        passed = ends.select("end", "members", "least", "most", F.posexplode_outer(F.slice("way", 1, stop - start - 1)).alias("level", "node"))
+        sizes = passed.groupBy("node").agg(F.sum("members").alias("size"), F.min("least").alias("from"), F.max("most").alias("to"))
+        places = (passed.join(sizes.filter(F.col("from") < F.col("to")).select("node", "size"), "node", "left")
+                  .groupBy("end").agg(F.count_if(F.col("size") > NODE).alias("large"),
+                                      F.min(F.when(F.col("size") <= NODE, F.struct("level", "node"))).alias("leaf"),
+                                      F.first(F.when(shared, F.col("members"))).alias("members"))
+                  .select("end", (F.col("large") + F.when(F.col("members") > NODE, 1).otherwise(0)).alias("large"),
+                          F.coalesce("leaf.node", F.when(F.col("members") <= NODE, F.col("end"))).alias("leaf"))
+                  .filter("large > 0 or leaf is not null"))
         placed = gathered(active.withColumn("end", way[-1]).drop("node").join(places, "end"), "branches")
-        done.append(placed.filter("leaf is not null").select("doc_id", "tree", "leaf.node"))
+        done.append(placed.filter("leaf is not null").select("doc_id", "tree", F.col("leaf").alias("node")))
         deep.append(placed.select("doc_id", F.least("large", F.lit(stop - start - 1)).cast("double").alias("branchings")))
         active = placed.filter(F.col("large") == stop - start).select("doc_id", "known", "tree", F.col("end").alias("node"), "path")
         if active.isEmpty():

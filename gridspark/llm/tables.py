@@ -42,9 +42,13 @@ def gathered(df: DataFrame, name: str) -> DataFrame:
     step costs a task and a file for each shuffle partition, however few rows there are.
     """
     table = saved(df.coalesce(FILES * df.sparkSession.sparkContext.defaultParallelism), name)
-    path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(written[-1])
-    size = path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
-    return table.coalesce(1) if size <= SMALL else table
+    return table.coalesce(1) if small(df.sparkSession, written[-1]) else table
+
+
+def small(spark: SparkSession, folder: str) -> bool:
+    """Whether the table in ``folder`` has up to :data:`SMALL` bytes."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength() <= SMALL
 
 
 def release(spark: SparkSession, start: int, stop: int) -> None:

@@ -32,7 +32,7 @@ def path() -> str:
 
 
 def test_words_of_letters_and_signs_skip_normalising(path):
-    text = "Élan qwertzuë, naïvetés$$$ plain... übergröße!? na\u00efvet\u00e9s$$$"
+    text = "Élan qwertzuë, naïvetés$$$ plain... übergröße!? naïvetés$$$"
     encoder = WordEncoder(path)
     encoder.tokenizer = watched = Watched(encoder.tokenizer)
     ids = encoder.encode(text).tolist()
